@@ -80,3 +80,33 @@ def iso_date_or_fail(c: str | Column, what: str = "date") -> Column:
     c = _col(c)
     message = F.concat(F.lit(f"unparseable {what}: "), c)
     return F.when(is_bad_date(c), F.raise_error(message).cast("date")).otherwise(iso_date(c))
+
+
+# The same cell rules as SQL templates for DuckDB, used as reference SQL in tests; ``{x}`` is
+# the cell expression.
+NULL_TOKENS_SQL = "CASE WHEN {x} IN (" + ", ".join(f"'{t}'" for t in NULL_TOKENS) + ") THEN NULL ELSE {x} END"
+NUMBER_CELL_SQL = (
+    "(CASE WHEN isfinite(TRY_CAST(trim({x}, ' \t\n\r\f') AS DOUBLE)) AND regexp_matches({x}, '"
+    + DECIMAL_TEXT.replace("\\s", "[ \\t\\n\\r\\f\\v]")
+    + "') THEN TRY_CAST(trim({x}, ' \t\n\r\f') AS DOUBLE) END)"
+)
+INT_CELL_SQL = (
+    "(CASE WHEN {n} = floor({n}) AND abs({n}) < 9.2233720368547e18 THEN CAST({n} AS BIGINT) END)"
+)
+BLANK_SQL = "regexp_matches({x}, '" + BLANK_TEXT.replace("\\s", " \\t\\n\\v\\f\\r") + "')"
+
+
+def sql_null_tokens(x: str) -> str:
+    return NULL_TOKENS_SQL.format(x=x)
+
+
+def sql_number(x: str) -> str:
+    return NUMBER_CELL_SQL.format(x=sql_null_tokens(x))
+
+
+def sql_int(x: str) -> str:
+    return INT_CELL_SQL.format(n=sql_number(x))
+
+
+def sql_present(x: str) -> str:
+    return f"({sql_null_tokens(x)} IS NOT NULL AND NOT {BLANK_SQL.replace('{x}', x)})"

@@ -155,3 +155,42 @@ def fact_inventory(inventory_final: DataFrame, dim_store_df: DataFrame,
     return numbered.select(
         "inventory_id", "store_id", "product_id", F.col("fecha").alias("date_id"), "stock"
     )
+
+
+# Reference SQL (DuckDB) for the dimension queries, used by tests. Name order is byte order,
+# which for UTF-8 text is code-point order.
+DISTINCT_MEMBERS_SQL = "SELECT DISTINCT tienda FROM pos_sales_raw"
+MAX_KEY_OFFSET_SQL = (
+    "SELECT CAST(coalesce(max(store_id), 0) AS BIGINT) AS max_id FROM store_registry"
+)
+UNION_DISTINCT_SQL = (
+    "SELECT producto FROM sales_ledger WHERE producto IS NOT NULL UNION "
+    "SELECT producto FROM stock_ledger WHERE producto IS NOT NULL"
+)
+ASSIGN_SURROGATE_KEYS_SQL = (
+    "WITH m AS (SELECT DISTINCT producto FROM pos_sales_raw WHERE producto IS NOT NULL AND "
+    "producto NOT IN (SELECT product_name FROM product_registry)) SELECT CAST(row_number() OVER "
+    "(ORDER BY producto) + (SELECT coalesce(max(product_id), 0) FROM product_registry) AS BIGINT)"
+    " AS product_id, producto AS product_name FROM m"
+)
+DIM_STORE_SQL = (
+    "WITH m AS (SELECT DISTINCT tienda FROM sales_ledger WHERE tienda IS NOT NULL AND tienda NOT "
+    "IN (SELECT store_name FROM store_registry)) SELECT store_id, store_name FROM store_registry "
+    "UNION ALL SELECT CAST(row_number() OVER (ORDER BY tienda) + (SELECT coalesce(max(store_id), "
+    "0) FROM store_registry) AS BIGINT), tienda FROM m"
+)
+DIM_PRODUCT_SQL = (
+    "WITH u AS (SELECT producto FROM sales_ledger UNION SELECT producto FROM stock_ledger), "
+    "m AS (SELECT producto FROM u WHERE producto IS NOT NULL AND producto NOT IN (SELECT "
+    "product_name FROM product_registry)) SELECT product_id, product_name FROM product_registry "
+    "UNION ALL SELECT CAST(row_number() OVER (ORDER BY producto) + (SELECT coalesce("
+    "max(product_id), 0) FROM product_registry) AS BIGINT), producto FROM m"
+)
+DIM_DATE_SQL = (
+    "WITH r AS (SELECT CAST(d AS DATE) AS date_id FROM generate_series(DATE '2026-06-01' - "
+    "INTERVAL 5 YEAR, DATE '2026-06-01' + INTERVAL 1 YEAR, INTERVAL 1 DAY) AS t(d)) "
+    "SELECT * FROM calendar_days UNION ALL SELECT date_id, CAST(year(date_id) AS BIGINT), "
+    "CAST(month(date_id) AS BIGINT), CAST(day(date_id) AS BIGINT), CAST(dayofweek(date_id) + 1 "
+    "AS BIGINT), CAST(quarter(date_id) AS BIGINT), monthname(date_id), dayofweek(date_id) IN "
+    "(0, 6) FROM r WHERE date_id NOT IN (SELECT date_id FROM calendar_days)"
+)

@@ -28,6 +28,9 @@ from comanda.functions.payloads import (
 
 MESSAGE_COLUMNS = ["message_id", "publish_time"]
 
+# Arrival order of messages: broker acceptance time, then message id.
+ARRIVAL_ORDER = ["publish_time", "message_id"]
+
 # Outcomes of the deduplicating pipeline, one per message.
 OUTCOMES = ["bad_json", "no_key", "bad_key", "duplicate", "invalid", "stored"]
 
@@ -91,7 +94,7 @@ def key_events(parsed: DataFrame) -> DataFrame:
 
 
 def first_per_key(keyed: DataFrame, key: str = "pedido_id",
-                  order: list[str] = MESSAGE_COLUMNS, carry: list[str] = ()) -> DataFrame:
+                  order: list[str] = ARRIVAL_ORDER, carry: list[str] = ()) -> DataFrame:
     """Per key, the earliest message in arrival order, with ``carry`` columns of that message.
 
     A partial aggregation before the shuffle keeps a hot key from landing whole on one task."""

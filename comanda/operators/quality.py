@@ -165,3 +165,53 @@ def rejection_counts(df: DataFrame) -> DataFrame:
 
 def blank_or_missing(c: str) -> Column:
     return null_tokens(c).isNull() | is_blank(c)
+
+
+# Reference SQL (DuckDB) for the raw-line filters, used by tests over the landed tables.
+def _sql_rules() -> dict[str, str]:
+    from comanda.functions.cells import sql_int, sql_null_tokens, sql_number, sql_present
+
+    ranges = f"coalesce({sql_int('cantidad')} > 0 AND {sql_number('total')} >= 0, false)"
+    fields = " AND ".join(sql_present(c) for c in SALES_COLUMNS)
+    reasons = "CASE " + " ".join(
+        f"WHEN NOT {sql_present(c)} THEN 'missing_{c}'" for c in SALES_COLUMNS
+    ) + (
+        f" WHEN {sql_int('cantidad')} IS NULL THEN 'bad_cantidad'"
+        f" WHEN {sql_number('total')} IS NULL THEN 'bad_total'"
+        f" WHEN {sql_int('cantidad')} <= 0 THEN 'cantidad_not_positive'"
+        f" WHEN {sql_number('total')} < 0 THEN 'total_negative' ELSE 'accepted' END"
+    )
+    typed_stock = (
+        f"SELECT DISTINCT CAST({sql_null_tokens('fecha')} AS DATE) AS fecha, "
+        f"{sql_null_tokens('tienda')} AS tienda, {sql_null_tokens('producto')} AS producto, "
+        f"{sql_int('stock')} AS stock FROM stock_counts_raw"
+    )
+    return {
+        "CHECK_NUMERIC_RANGES_SQL": f"SELECT * FROM pos_sales_raw WHERE {ranges}",
+        "REQUIRE_FIELDS_SQL": f"SELECT * FROM pos_sales_raw WHERE {fields}",
+        "VALIDATE_RECORDS_SQL": f"SELECT * FROM pos_sales_raw WHERE {fields} AND {ranges}",
+        "REJECTION_COUNTS_SQL": (
+            f"SELECT {reasons} AS rule, count(*) AS rows FROM pos_sales_raw GROUP BY 1"
+        ),
+        "NORMALIZE_TABLE_SQL": typed_stock,
+        "CLEAN_TABLE_SQL": (
+            f"SELECT * FROM ({typed_stock}) WHERE fecha IS NOT NULL AND tienda IS NOT NULL "
+            "AND producto IS NOT NULL AND stock IS NOT NULL AND stock >= 0"
+        ),
+    }
+
+
+_RULES_SQL = _sql_rules()
+CHECK_NUMERIC_RANGES_SQL = _RULES_SQL["CHECK_NUMERIC_RANGES_SQL"]
+REQUIRE_FIELDS_SQL = _RULES_SQL["REQUIRE_FIELDS_SQL"]
+VALIDATE_RECORDS_SQL = _RULES_SQL["VALIDATE_RECORDS_SQL"]
+REJECTION_COUNTS_SQL = _RULES_SQL["REJECTION_COUNTS_SQL"]
+NORMALIZE_TABLE_SQL = _RULES_SQL["NORMALIZE_TABLE_SQL"]
+CLEAN_TABLE_SQL = _RULES_SQL["CLEAN_TABLE_SQL"]
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT fecha, tienda, producto, cantidad, total FROM pos_sales_raw"
+DROP_NULL_ROWS_SQL = (
+    "SELECT * FROM pos_sales_raw WHERE source_file IS NOT NULL AND line_no IS NOT NULL AND "
+    "received_at IS NOT NULL AND fecha IS NOT NULL AND tienda IS NOT NULL AND producto IS NOT "
+    "NULL AND cantidad IS NOT NULL AND total IS NOT NULL"
+)
+FILTER_NON_NEGATIVE_SQL = "SELECT * FROM sales_ledger WHERE total >= 0 AND NOT isnan(total)"

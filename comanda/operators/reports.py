@@ -178,3 +178,27 @@ def star_sales(fact_sales: DataFrame, dim_store: DataFrame, dim_product: DataFra
             F.col("total_amount").alias("total"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports over the sales final table, used by tests. Money is
+# summed exactly as decimals and quotients rounded half away from zero, as above.
+_ROUND = "(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
+SALES_DAILY_SQL = (
+    "WITH g AS (SELECT fecha, tienda, CAST(SUM(CAST(total AS DECIMAL(38,9))) AS DOUBLE) AS "
+    "venta_total, CAST(SUM(cantidad) AS BIGINT) AS cantidad_vendida, count(*) AS transacciones "
+    "FROM sales_ledger GROUP BY fecha, tienda) SELECT fecha, tienda, venta_total, "
+    "cantidad_vendida, transacciones, " + _ROUND.format(x="(venta_total / transacciones)")
+    + " AS ticket_promedio FROM g ORDER BY fecha DESC, venta_total DESC"
+)
+TOP_PRODUCTS_SQL = (
+    "SELECT producto, CAST(SUM(cantidad) AS BIGINT) AS total_vendido, "
+    "CAST(SUM(CAST(total AS DECIMAL(38,9))) AS DOUBLE) AS ingreso_total, "
+    + _ROUND.format(x="AVG(CASE WHEN cantidad <> 0 THEN total / cantidad END)")
+    + " AS precio_promedio FROM sales_ledger GROUP BY producto ORDER BY total_vendido DESC"
+)
+AVERAGE_TICKET_SQL = (
+    "WITH g AS (SELECT tienda, CAST(SUM(CAST(total AS DECIMAL(38,9))) AS DOUBLE) AS venta_total,"
+    " count(*) AS transacciones FROM sales_ledger GROUP BY tienda) SELECT tienda, "
+    + _ROUND.format(x="(venta_total / transacciones)")
+    + " AS ticket_promedio, venta_total, transacciones FROM g ORDER BY ticket_promedio DESC"
+)

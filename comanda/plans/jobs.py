@@ -367,6 +367,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return ev.first_per_key(keyed).select("pedido_id", "message_id", "publish_time")
 
 
+
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Validation verdict per JSON-object delivery message."""
     return ev.validate_events(_parsed(spark, folder))

@@ -106,8 +106,13 @@ class Warehouse:
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
     def _physical(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows in the table's physical column order. For a partitioned table the rows are
+        rebalanced on the partition column, so each partition gets few, well-sized files:
+        adaptive execution splits a large day and packs small ones."""
         order = self.spark.table(self.name(table)).columns
-        return df.select(*order)
+        parts = {**TABLES, **OPS_TABLES}.get(table, ("", []))[1]
+        out = df.select(*order)
+        return out.hint("rebalance", *parts) if parts else out
 
     @contextmanager
     def _overwrite_mode(self, mode: str):

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 # Timestamps are UTC wall time and report dates are cut in UTC.
 UTC_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
+# Final tables hold one folder per day; listing a few thousand folders on the driver is
+# quicker than scheduling one listing task per folder.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 # Runtime re-planning: coalesce small shuffles, turn joins with a small measured side into
 # broadcast joins, and split skewed partitions (a flagship store holds a large share of rows).
 ADAPTIVE_SETTINGS = {
@@ -47,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job here assumes and ship the package to Python workers; safe
     to call many times."""
-    for key, value in {**UTC_SETTINGS, **ADAPTIVE_SETTINGS}.items():
+    for key, value in {**UTC_SETTINGS, **ADAPTIVE_SETTINGS, **LISTING_SETTINGS}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     ship_package(spark)

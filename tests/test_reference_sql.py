@@ -1,0 +1,43 @@
+"""Each query with reference SQL returns the same bag of rows as DuckDB over the same tables."""
+
+import pytest
+
+from comanda.operators import dimensional, files, quality, reports
+from comanda.plans import jobs
+from tests.compare import duck, same_bag
+
+CASES = {
+    "check_numeric_ranges": quality.CHECK_NUMERIC_RANGES_SQL,
+    "require_fields": quality.REQUIRE_FIELDS_SQL,
+    "validate_records": quality.VALIDATE_RECORDS_SQL,
+    "rejection_counts": quality.REJECTION_COUNTS_SQL,
+    "normalize_table": quality.NORMALIZE_TABLE_SQL,
+    "clean_table": quality.CLEAN_TABLE_SQL,
+    "drop_duplicate_rows": quality.DROP_DUPLICATE_ROWS_SQL,
+    "drop_null_rows": quality.DROP_NULL_ROWS_SQL,
+    "filter_non_negative": quality.FILTER_NON_NEGATIVE_SQL,
+    "sales_daily": reports.SALES_DAILY_SQL,
+    "top_products": reports.TOP_PRODUCTS_SQL,
+    "average_ticket": reports.AVERAGE_TICKET_SQL,
+    "distinct_members": dimensional.DISTINCT_MEMBERS_SQL,
+    "max_key_offset": dimensional.MAX_KEY_OFFSET_SQL,
+    "union_distinct": dimensional.UNION_DISTINCT_SQL,
+    "assign_surrogate_keys": dimensional.ASSIGN_SURROGATE_KEYS_SQL,
+    "dim_store": dimensional.DIM_STORE_SQL,
+    "dim_product": dimensional.DIM_PRODUCT_SQL,
+    "dim_date": dimensional.DIM_DATE_SQL,
+    "load_sales_staging": files.LOAD_SALES_STAGING_SQL,
+    "load_inventory_staging": files.LOAD_INVENTORY_STAGING_SQL,
+    "upsert_sales": files.UPSERT_SALES_SQL,
+    "upsert_inventory": files.UPSERT_INVENTORY_SQL,
+    "refused_sales_files": files.REFUSED_SALES_FILES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    folder = f"{data_root}/{scale}"
+    got = getattr(jobs, name)(spark, folder).collect()
+    want = duck(folder).execute(CASES[name]).fetchall()
+    assert same_bag(got, want) == []
