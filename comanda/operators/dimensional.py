@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.calendar import date_attributes, day_range, shift_years
+from comanda.session import materialize
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -29,15 +30,15 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str, start: Colu
               ) -> DataFrame:
     """Add ``id_col`` numbering rows start+1, start+2, … in ``order`` (ascending, nulls first).
 
-    Rows equal in the order may take either id. The numbered rows are checkpointed so that the
-    partition counts and the per-row positions come from the same materialised rows.
+    Rows equal in the order may take either id. The positioned rows are written once to the shared
+    folder, so the partition counts and the per-row positions come from the same rows.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
-        .withColumn("__pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("__pos", F.monotonically_increasing_id()),
+        "dense-ids",
     )
     part = F.shiftright(F.col("__pos"), _LOCAL_BITS)
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators.upsert import upsert
-from comanda.session import prepare, shared_dir
+from comanda.session import materialize, prepare, shared_dir
 
 # Declared schemas of the warehouse tables, in column order, with their partition columns.
 TABLES: dict[str, tuple[str, list[str]]] = {
@@ -145,10 +145,10 @@ class Warehouse:
         The target is read only for the source's dates (partition pruning), merged by one full
         outer join, checkpointed to the shared folder, and written back per partition."""
         part = TABLES[table][1][0]
-        source = source.checkpoint(eager=True)
+        source = materialize(source, "merge-source")
         touched = source.select(part).distinct()
         target = self.table(table).join(touched, part, "left_semi")
-        merged = upsert(target, source, keys, values).checkpoint(eager=True)
+        merged = materialize(upsert(target, source, keys, values), "merge-result")
         self.overwrite_partitions(table, merged)
 
     def truncate(self, table: str) -> None:
