@@ -38,23 +38,41 @@ def null_tokens(c: str | Column) -> Column:
     return F.when(~c.isin(NULL_TOKENS), c)
 
 
+# Characters a decimal cell may hold: digits, sign, point, exponent and ASCII white space.
+NUMBER_CHARS = "0123456789+-.eE \t\n\r\f\x0b"
+
+# White space as Python's str.isspace sees it (the characters BLANK_TEXT names).
+WHITESPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def _decimal(c: Column) -> tuple[Column, Column]:
+    """(text made only of decimal characters, its value as a double or null)."""
+    return F.translate(c, NUMBER_CHARS, "") == "", c.try_cast("double")
+
+
 def number_cell(c: str | Column) -> Column:
-    """A double from finite decimal text, else null."""
-    c = null_tokens(c)
-    value = F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    """A double from finite decimal text, else null.
+
+    The character check rejects what the cast alone would take (``NaN``, ``inf``, ``7d``,
+    hex floats); the cast rejects malformed text; the bound rejects overflow."""
+    chars_ok, value = _decimal(null_tokens(c))
+    return F.when(chars_ok & (F.abs(value) < float("inf")), value)
 
 
 def int_cell(c: str | Column) -> Column:
     """A bigint from whole-number text such as ``7``, `` 7`` or ``7.0``, else null."""
-    value = number_cell(c)
-    whole = (value == F.floor(value)) & (F.abs(value) < _LONG_LIMIT)
+    chars_ok, value = _decimal(null_tokens(c))
+    whole = chars_ok & (value == F.floor(value)) & (F.abs(value) < _LONG_LIMIT)
     return F.when(whole, value.cast("bigint"))
 
 
 def is_blank(c: str | Column) -> Column:
     """True for text made only of white space, tabs and Unicode spaces included."""
-    return _col(c).rlike(BLANK_TEXT)
+    return F.btrim(_col(c), F.lit(WHITESPACE)) == ""
 
 
 def present(c: str | Column) -> Column:

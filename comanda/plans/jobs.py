@@ -19,7 +19,7 @@ from comanda.operators.files import FILE_COLUMNS, file_verdicts, clean_files, me
 from comanda.plans import loads
 from comanda.plans.refresh import refresh_warehouse as run_refresh
 from comanda.plans.warehouse import TABLES, Warehouse
-from comanda.session import prepare
+from comanda.session import materialize, prepare, spread
 from comanda.sources.tables import read_table, scan_table as scan_named
 
 # Calendar anchor for the date dimension: a fixed business date, never the clock.
@@ -32,8 +32,13 @@ RAW_COLUMNS = ["source_file", "line_no", "received_at", "fecha", "tienda", "prod
                "cantidad", "total"]
 
 
+# Feed tables whose rows are costly to parse (JSON), spread over all cores when small.
+ROW_HEAVY = {"delivery_payloads"}
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(prepare(spark), folder, name)
+    df = read_table(prepare(spark), folder, name)
+    return spread(df) if name in ROW_HEAVY else df
 
 
 # ----------------------------------------------------------------------------- raw sales lines
@@ -294,8 +299,7 @@ def latest_sales_daily(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 
 
 def _stored_events(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = ev.parse_payloads(_t(spark, folder, "delivery_payloads"))
-    return ev.dedup_stored(parsed)
+    return ev.dedup_stored(_parsed(spark, folder))
 
 
 def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,12 +350,15 @@ def inventory_by_stock(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------------------- delivery events
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.parse_payloads(_t(spark, folder, "delivery_payloads"))
+    """Messages parsed once and written to the shared folder: filters over the parsed columns
+    would otherwise be pushed below the parse and re-parse the JSON for each reference."""
+    return materialize(ev.parse_payloads(_t(spark, folder, "delivery_payloads")),
+                       "parsed-messages")
 
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery message with its object flag and typed fields."""
-    return _parsed(spark, folder).select(
+    return ev.parse_payloads(_t(spark, folder, "delivery_payloads")).select(
         "message_id", "publish_time", "is_object", "pedido_id", "estado", "fecha_evento",
         "monto", "created_at")
 

@@ -93,3 +93,13 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input arrives in fewer splits than there are
+    cores (one small file). Large inputs already come in many splits and pass unchanged, so
+    this never adds a shuffle at scale; on small feeds it lets per-row parsing use all cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
