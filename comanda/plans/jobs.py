@@ -15,7 +15,7 @@ from comanda.operators import dimensional as dims
 from comanda.operators import events as ev
 from comanda.operators import quality as q
 from comanda.operators import reports
-from comanda.operators.files import FILE_COLUMNS, file_verdicts, clean_files, merge_candidates
+from comanda.operators.files import clean_files, merge_candidates
 from comanda.plans import loads
 from comanda.plans.refresh import refresh_warehouse as run_refresh
 from comanda.plans.warehouse import TABLES, Warehouse
@@ -86,9 +86,8 @@ def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
 def refused_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sales files whose load aborts (bad_date) or whose merge is refused
     (repeated_key), with the file's line count."""
-    raw = _t(spark, folder, "pos_sales_raw")
-    verdicts = file_verdicts(raw)
-    _, refused = merge_candidates(clean_files(raw, "sales", verdicts), "sales")
+    typed, verdicts = loads.parse_lines(_t(spark, folder, "pos_sales_raw"), "sales")
+    _, refused = merge_candidates(clean_files(typed, "sales", verdicts), "sales")
     return loads.refused_report(verdicts, refused)
 
 

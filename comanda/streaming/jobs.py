@@ -26,6 +26,7 @@ def run_delivery_stream(wh: Warehouse, landing: str, work: str, dedup: bool = Tr
         lambda df: wh.append("delivery_rejects", df),
         lambda df: wh.append("delivery_audit", df),
         work,
+        dedup=dedup,
     )
     messages = payload_stream(wh.spark, landing, files_per_batch)
     query = start_delivery_stream(messages, writer, f"{work}/checkpoint", dedup=dedup)
