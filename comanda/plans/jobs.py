@@ -133,10 +133,9 @@ def load_sales_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse_from(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    """A fresh warehouse whose final tables and dimensions start from the folder's tables."""
+    """A fresh warehouse whose dimensions start from the folder's tables (the final tables
+    start from the ledgers at their first merge)."""
     wh = Warehouse.fresh(prepare(spark), label)
-    wh.replace("sales_final", _t(spark, folder, "sales_ledger"))
-    wh.replace("inventory_final", _t(spark, folder, "stock_ledger"))
     wh.replace("dim_store", _t(spark, folder, "store_registry"))
     wh.replace("dim_product", _t(spark, folder, "product_registry"))
     wh.replace("dim_date", _t(spark, folder, "calendar_days"))
@@ -146,16 +145,16 @@ def _warehouse_from(spark: SparkSession, folder: str, label: str) -> Warehouse:
 def upsert_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed sales file merged in arrival order into the sales final table."""
     wh = Warehouse.fresh(prepare(spark), "upsert-sales")
-    wh.replace("sales_final", _t(spark, folder, "sales_ledger"))
-    loads.merge_feed(wh, _t(spark, folder, "pos_sales_raw"), "sales")
+    loads.merge_feed(wh, _t(spark, folder, "pos_sales_raw"), "sales",
+                     base=_t(spark, folder, "sales_ledger"))
     return wh.table("sales_final")
 
 
 def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed stock-count file merged in arrival order into the inventory final table."""
     wh = Warehouse.fresh(prepare(spark), "upsert-stock")
-    wh.replace("inventory_final", _t(spark, folder, "stock_ledger"))
-    loads.merge_feed(wh, _t(spark, folder, "stock_counts_raw"), "inventory")
+    loads.merge_feed(wh, _t(spark, folder, "stock_counts_raw"), "inventory",
+                     base=_t(spark, folder, "stock_ledger"))
     return wh.table("inventory_final")
 
 
@@ -163,7 +162,8 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily refresh from the folder's state; returns each table's row count."""
     wh = _warehouse_from(spark, folder, "refresh")
     run_refresh(wh, _t(spark, folder, "pos_sales_raw"), _t(spark, folder, "stock_counts_raw"),
-                AS_OF)
+                AS_OF, finals={"sales": _t(spark, folder, "sales_ledger"),
+                               "inventory": _t(spark, folder, "stock_ledger")})
     return wh.row_counts()
 
 

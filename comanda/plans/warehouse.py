@@ -139,11 +139,17 @@ class Warehouse:
         with self._overwrite_mode("dynamic"):
             self._physical(table, df).write.insertInto(self.name(table), overwrite=True)
 
-    def merge(self, table: str, source: DataFrame, keys: list[str], values: list[str]) -> None:
+    def merge(self, table: str, source: DataFrame, keys: list[str], values: list[str],
+              base: DataFrame | None = None) -> None:
         """Upsert ``source`` (one row per key) into a final table, rewriting touched days only.
 
         The target is read only for the source's dates (partition pruning), merged by one full
-        outer join, checkpointed to the shared folder, and written back per partition."""
+        outer join, written to the shared folder, and written back per partition. With
+        ``base``, the table is instead replaced by ``base`` merged with ``source``: one write
+        that starts a warehouse from an existing final table and applies a load to it."""
+        if base is not None:
+            self.replace(table, upsert(base, source, keys, values))
+            return
         part = TABLES[table][1][0]
         source = materialize(source, "merge-source")
         touched = source.select(part).distinct()
