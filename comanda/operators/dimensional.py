@@ -195,3 +195,13 @@ DIM_DATE_SQL = (
     "AS BIGINT), CAST(quarter(date_id) AS BIGINT), monthname(date_id), dayofweek(date_id) IN "
     "(0, 6) FROM r WHERE date_id NOT IN (SELECT date_id FROM calendar_days)"
 )
+ANTI_JOIN_NEW_MEMBERS_SQL = (
+    "SELECT DISTINCT tienda FROM sales_ledger WHERE tienda IS NOT NULL AND tienda NOT IN "
+    "(SELECT store_name FROM store_registry)"
+)
+DATE_PARTS_SQL = (
+    "SELECT fecha, CAST(year(fecha) AS BIGINT) AS year, CAST(month(fecha) AS BIGINT) AS month, "
+    "CAST(day(fecha) AS BIGINT) AS day, CAST(dayofweek(fecha) + 1 AS BIGINT) AS day_of_week, "
+    "CAST(quarter(fecha) AS BIGINT) AS quarter, monthname(fecha) AS month_name, "
+    "dayofweek(fecha) IN (0, 6) AS is_weekend FROM (SELECT DISTINCT fecha FROM sales_ledger)"
+)

@@ -397,3 +397,50 @@ def event_intake(spark: SparkSession, folder: str) -> DataFrame:
 def publish_events(spark: SparkSession, folder: str, now: str = PUBLISH_NOW) -> DataFrame:
     """Accepted payloads re-serialised with the ingest stamp set to ``now`` (UTC)."""
     return ev.publish_events(_parsed(spark, folder), F.to_timestamp(F.lit(now)))
+
+
+# ----------------------------------------------------------------------------- building blocks
+
+def anti_join_new_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Store names seen in the sales final table that the store dimension lacks."""
+    return dims.new_members(_t(spark, folder, "sales_ledger"), "tienda",
+                            _t(spark, folder, "store_registry"), "store_name")
+
+
+def lookup_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales final rows with the store and product ids of the extended dimensions attached;
+    a name without an id gives null."""
+    store, product = _dims(spark, folder)
+    rows = dims.lookup_ids(_t(spark, folder, "sales_ledger"), store, "tienda", "store_name",
+                           "store_id")
+    rows = dims.lookup_ids(rows, product, "producto", "product_name", "product_id")
+    return rows.select(*q.SALES_COLUMNS, "store_id", "product_id")
+
+
+def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales final rows numbered 1..N in (fecha, tienda, producto) order."""
+    numbered = dims.dense_ids(_t(spark, folder, "sales_ledger"), ["fecha", "tienda", "producto"],
+                              "row_id")
+    return numbered.select("row_id", *q.SALES_COLUMNS)
+
+
+def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar attributes of every distinct sale date."""
+    from comanda.functions.calendar import date_attributes
+
+    days = _t(spark, folder, "sales_ledger").select("fecha").distinct()
+    return days.select("fecha", *date_attributes("fecha"))
+
+
+def conform_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the local stream accepts, coerced to the five delivery columns."""
+    return ev.plain_stored(_parsed(spark, folder))
+
+
+def stamp_ingest_time(spark: SparkSession, folder: str, now: str = PUBLISH_NOW) -> DataFrame:
+    """Accepted messages as typed events, their ingest time set to ``now``, replacing any
+    value the sender gave."""
+    accepted = ev.event_intake(_parsed(spark, folder)).where("status = 200").select("message_id")
+    parsed = _parsed(spark, folder).join(accepted, "message_id", "left_semi")
+    return parsed.select("message_id", "pedido_id", "estado", "fecha_evento", "monto",
+                         F.to_timestamp(F.lit(now)).alias("created_at"))

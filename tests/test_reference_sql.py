@@ -26,6 +26,8 @@ CASES = {
     "dim_store": dimensional.DIM_STORE_SQL,
     "dim_product": dimensional.DIM_PRODUCT_SQL,
     "dim_date": dimensional.DIM_DATE_SQL,
+    "anti_join_new_members": dimensional.ANTI_JOIN_NEW_MEMBERS_SQL,
+    "date_parts": dimensional.DATE_PARTS_SQL,
     "load_sales_staging": files.LOAD_SALES_STAGING_SQL,
     "load_inventory_staging": files.LOAD_INVENTORY_STAGING_SQL,
     "upsert_sales": files.UPSERT_SALES_SQL,
