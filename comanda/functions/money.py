@@ -37,9 +37,6 @@ def exact_sum(name: str) -> Column:
     return F.when(odd == 1, dbl).otherwise(dec.cast("double"))
 
 
-def exact_sum_columns(name: str) -> list[str]:
-    return [f"{name}__dec", f"{name}__dbl", f"{name}__odd"]
-
 
 def round_cents(c: str | Column) -> Column:
     """Round to two places, halves away from zero.
@@ -51,10 +48,6 @@ def round_cents(c: str | Column) -> Column:
     return F.when(F.abs(c) < 1e15, rounded).otherwise(c)
 
 
-def ratio_cents(numerator: str | Column, denominator: str | Column) -> Column:
-    """numerator / denominator rounded to cents; null when the denominator is zero or null."""
-    return round_cents(F.try_divide(_col(numerator), _col(denominator).cast("double")))
-
 
 # The same rounding for SQL engines (DuckDB and Spark SQL alike), around an expression.
 ROUND_CENTS_SQL = "(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from comanda.functions.cells import (
     int_cell,
     iso_date_or_fail,
-    is_blank,
     null_tokens,
     number_cell,
     present,
@@ -163,9 +162,6 @@ def rejection_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def blank_or_missing(c: str) -> Column:
-    return null_tokens(c).isNull() | is_blank(c)
-
 
 # Reference SQL (DuckDB) for the raw-line filters, used by tests over the landed tables.
 def _sql_rules() -> dict[str, str]:

@@ -31,8 +31,3 @@ def upsert(
     joined = old.join(new, keys, "full")
     merged = [F.when(F.col("__new"), F.col(f"__new_{v}")).otherwise(F.col(v)).alias(v) for v in values]
     return joined.select(*keys, *merged)
-
-
-def repeated_keys(source: DataFrame, keys: list[str] = KEY_COLUMNS) -> DataFrame:
-    """Keys that the source holds more than once (one row per such key)."""
-    return source.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")

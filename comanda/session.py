@@ -75,14 +75,6 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared folder for one run's tables and stream checkpoints."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
-
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.

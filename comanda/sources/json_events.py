@@ -39,8 +39,3 @@ def read_json_array_events(spark: SparkSession, paths: str | list[str]) -> DataF
         F.when(_json_type("monto").rlike(_NUMERIC),
                F.try_variant_get("monto", "$", "double")).alias("monto"),
     )
-
-
-def to_json_lines(events: DataFrame) -> DataFrame:
-    """Events as JSON text, null fields kept, for writing message files."""
-    return events.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
