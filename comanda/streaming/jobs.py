@@ -17,10 +17,31 @@ from comanda.sources.csv_files import SALES_CSV_TYPES, bind_by_header, csv_cells
 from comanda.streaming.delivery import BatchWriter, payload_stream, start_delivery_stream
 
 
+# The dedup state holds every order id ever seen; RocksDB keeps it on local disk instead of
+# the executors' heap, which a long-running production stream needs. A provider the session
+# already names is left alone. It must be chosen before a checkpoint's first run.
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+IN_MEMORY_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+)
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current in (None, "", IN_MEMORY_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_delivery_stream(wh: Warehouse, landing: str, work: str, dedup: bool = True,
-                        files_per_batch: int | None = None) -> None:
+                        files_per_batch: int | None = None, disk_state: bool = False) -> None:
     """Drain the message landing folder into the delivery table (production stream when
-    ``dedup``), quarantining rejects and appending per-batch counts; resumes from ``work``."""
+    ``dedup``), quarantining rejects and appending per-batch counts; resumes from ``work``.
+    ``disk_state`` keeps the seen-id state in RocksDB (see :func:`use_disk_backed_state`)."""
+    if disk_state:
+        use_disk_backed_state(wh.spark)
     writer = BatchWriter(
         lambda df: wh.append("delivery_realtime", df),
         lambda df: wh.append("delivery_rejects", df),
