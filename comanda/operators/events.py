@@ -236,3 +236,79 @@ def audit_counts(parsed: DataFrame) -> DataFrame:
         "read", "bad_json", "no_key", "bad_key",
         (F.col("keyed") - F.col("firsts")).alias("duplicate"), "invalid", "stored",
     )
+
+
+# Reference SQL (DuckDB) for the delivery queries, used by tests. ``json_type`` of a key is
+# NULL when the key is absent and 'NULL' when it holds JSON null.
+_PARSED_SQL = """
+WITH v AS (SELECT message_id, publish_time, payload,
+                  CASE WHEN json_valid(payload) THEN payload END AS j FROM delivery_payloads),
+p AS (SELECT message_id, publish_time, payload,
+             CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM v),
+t AS (SELECT message_id, publish_time, payload, o IS NOT NULL AS is_object,
+        json_type(o, '$.pedido_id') AS k_id, json_type(o, '$.estado') AS k_estado,
+        json_type(o, '$.fecha_evento') AS k_fecha, json_type(o, '$.monto') AS k_monto,
+        json_type(o, '$.created_at') AS k_created,
+        TRY_CAST(json_extract_string(o, '$.pedido_id') AS BIGINT) AS pedido_id,
+        json_extract_string(o, '$.estado') AS estado,
+        TRY_CAST(json_extract_string(o, '$.fecha_evento') AS TIMESTAMP) AS fecha_evento,
+        TRY_CAST(json_extract_string(o, '$.monto') AS DOUBLE) AS monto,
+        timezone('UTC', TRY_CAST(json_extract_string(o, '$.created_at') AS TIMESTAMPTZ))
+          AS created_at
+      FROM p),
+r AS (SELECT *,
+        CASE WHEN NOT is_object THEN 'bad_json'
+             WHEN k_id IS NULL OR k_id = 'NULL' THEN 'no_key'
+             WHEN pedido_id IS NULL THEN 'bad_key' END AS pre,
+        CASE WHEN k_id IS NULL THEN 'missing_pedido_id' WHEN k_estado IS NULL THEN 'missing_estado'
+             WHEN k_fecha IS NULL THEN 'missing_fecha_evento' WHEN k_monto IS NULL THEN 'missing_monto'
+             WHEN monto IS NULL OR isnan(monto) THEN 'bad_monto' WHEN monto < 0 THEN 'negative_monto'
+        END AS why,
+        (k_fecha IS NOT NULL AND k_fecha <> 'NULL' AND fecha_evento IS NULL)
+          OR (k_created IS NOT NULL AND k_created <> 'NULL' AND created_at IS NULL) AS bad_time,
+        k_id IS NOT NULL AND k_id <> 'NULL' AND pedido_id IS NULL AS bad_id
+      FROM t),
+s AS (SELECT *,
+        CASE WHEN NOT is_object THEN 'bad_json'
+             ELSE coalesce(why, CASE WHEN bad_id THEN 'bad_pedido_id' END,
+                           CASE WHEN bad_time THEN 'bad_time' END) END AS plain_reason,
+        CASE WHEN why IS NOT NULL AND why <> 'missing_pedido_id' THEN why
+             WHEN bad_time THEN 'bad_time' END AS store_reason
+      FROM r),
+firsts AS (SELECT * FROM s WHERE pre IS NULL
+           QUALIFY row_number() OVER (PARTITION BY pedido_id ORDER BY publish_time, message_id) = 1),
+stored AS (SELECT pedido_id, estado, fecha_evento, monto, created_at FROM firsts
+           WHERE store_reason IS NULL)
+"""
+PARSE_EVENTS_SQL = _PARSED_SQL + (
+    "SELECT message_id, publish_time, is_object, pedido_id, estado, fecha_evento, monto, "
+    "created_at FROM s")
+KEY_EVENTS_SQL = _PARSED_SQL + (
+    "SELECT message_id, publish_time, pedido_id FROM s WHERE pedido_id IS NOT NULL")
+STREAM_DEDUP_SQL = _PARSED_SQL + "SELECT pedido_id, message_id, publish_time FROM firsts"
+VALIDATE_EVENTS_SQL = _PARSED_SQL + "SELECT message_id, why AS reason FROM s WHERE is_object"
+EVENT_INTAKE_SQL = _PARSED_SQL + (
+    "SELECT message_id, CAST(CASE WHEN NOT is_object THEN 500 WHEN k_id IS NULL OR k_estado IS "
+    "NULL OR k_fecha IS NULL OR k_monto IS NULL THEN 400 ELSE 200 END AS INTEGER) AS status, "
+    "CASE WHEN is_object THEN CASE WHEN k_id IS NULL THEN 'pedido_id' WHEN k_estado IS NULL THEN "
+    "'estado' WHEN k_fecha IS NULL THEN 'fecha_evento' WHEN k_monto IS NULL THEN 'monto' END END "
+    "AS missing_field FROM s")
+EVENT_REJECTS_SQL = _PARSED_SQL + (
+    "SELECT message_id, publish_time, payload, plain_reason AS reason FROM s "
+    "WHERE plain_reason IS NOT NULL")
+PLAIN_STORED_SQL = _PARSED_SQL + (
+    "SELECT pedido_id, estado, fecha_evento, monto, created_at FROM s WHERE plain_reason IS NULL")
+DEDUP_STORED_SQL = _PARSED_SQL + "SELECT * FROM stored"
+AUDIT_EVENTS_SQL = _PARSED_SQL + (
+    "SELECT count(*) AS read, count(*) FILTER (WHERE pre = 'bad_json') AS bad_json, "
+    "count(*) FILTER (WHERE pre = 'no_key') AS no_key, "
+    "count(*) FILTER (WHERE pre = 'bad_key') AS bad_key, "
+    "count(*) FILTER (WHERE pre IS NULL) - (SELECT count(*) FROM firsts) AS duplicate, "
+    "(SELECT count(*) FROM firsts WHERE store_reason IS NOT NULL) AS invalid, "
+    "(SELECT count(*) FROM stored) AS stored FROM s")
+DELIVERY_SUMMARY_SQL = _PARSED_SQL + (
+    "SELECT CAST(fecha_evento AS DATE) AS fecha, estado, count(*) AS pedidos, "
+    "CAST(SUM(CAST(monto AS DECIMAL(38,9))) AS DOUBLE) AS monto_total, "
+    "(sign(CAST(SUM(CAST(monto AS DECIMAL(38,9))) AS DOUBLE) / count(monto)) * "
+    "floor(abs(CAST(SUM(CAST(monto AS DECIMAL(38,9))) AS DOUBLE) / count(monto)) * 100 + 0.5) "
+    "/ 100) AS monto_promedio FROM stored GROUP BY 1, 2")

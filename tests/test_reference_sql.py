@@ -2,7 +2,7 @@
 
 import pytest
 
-from comanda.operators import dimensional, files, quality, reports
+from comanda.operators import dimensional, events, files, quality, reports
 from comanda.plans import jobs
 from tests.compare import duck, same_bag
 
@@ -33,6 +33,15 @@ CASES = {
     "upsert_sales": files.UPSERT_SALES_SQL,
     "upsert_inventory": files.UPSERT_INVENTORY_SQL,
     "refused_sales_files": files.REFUSED_SALES_FILES_SQL,
+    "parse_events": events.PARSE_EVENTS_SQL,
+    "key_events": events.KEY_EVENTS_SQL,
+    "stream_dedup": events.STREAM_DEDUP_SQL,
+    "validate_events": events.VALIDATE_EVENTS_SQL,
+    "event_intake": events.EVENT_INTAKE_SQL,
+    "event_rejects": events.EVENT_REJECTS_SQL,
+    "conform_events": events.PLAIN_STORED_SQL,
+    "audit_events": events.AUDIT_EVENTS_SQL,
+    "delivery_summary": events.DELIVERY_SUMMARY_SQL,
 }
 
 
