@@ -202,3 +202,21 @@ AVERAGE_TICKET_SQL = (
     + _ROUND.format(x="(venta_total / transacciones)")
     + " AS ticket_promedio, venta_total, transacciones FROM g ORDER BY ticket_promedio DESC"
 )
+
+
+def _consolidated_sql() -> str:
+    from comanda.operators.events import DELIVERY_SUMMARY_SQL, _PARSED_SQL
+
+    summary = DELIVERY_SUMMARY_SQL[len(_PARSED_SQL):]
+    daily = SALES_DAILY_SQL.replace(" ORDER BY fecha DESC, venta_total DESC", "")
+    return (
+        _PARSED_SQL + f", sd AS ({daily}), ds AS ({summary}) "
+        "SELECT coalesce(sd.fecha, ds.fecha) AS fecha, sd.tienda, sd.venta_total, "
+        "sd.cantidad_vendida, sd.transacciones, sd.ticket_promedio, ds.pedidos AS "
+        "delivery_pedidos, ds.monto_total AS delivery_monto FROM sd FULL OUTER JOIN ds "
+        "ON sd.fecha = ds.fecha"
+    )
+
+
+CONSOLIDATED_REPORT_SQL = _consolidated_sql()
+SCAN_TABLE_SQL = "SELECT fecha, tienda, producto, cantidad, total FROM sales_ledger"

@@ -42,6 +42,8 @@ CASES = {
     "conform_events": events.PLAIN_STORED_SQL,
     "audit_events": events.AUDIT_EVENTS_SQL,
     "delivery_summary": events.DELIVERY_SUMMARY_SQL,
+    "consolidated_report": reports.CONSOLIDATED_REPORT_SQL,
+    "scan_table": reports.SCAN_TABLE_SQL,
 }
 
 
