@@ -100,7 +100,7 @@ def iso_date_or_fail(c: str | Column, what: str = "date") -> Column:
     return F.when(is_bad_date(c), F.raise_error(message).cast("date")).otherwise(iso_date(c))
 
 
-# The same cell rules as SQL templates for DuckDB, used as reference SQL in tests; ``{x}`` is
+# The same cell rules as SQL templates for DuckDB, used by tests; ``{x}`` is
 # the cell expression.
 NULL_TOKENS_SQL = "CASE WHEN {x} IN (" + ", ".join(f"'{t}'" for t in NULL_TOKENS) + ") THEN NULL ELSE {x} END"
 NUMBER_CELL_SQL = (

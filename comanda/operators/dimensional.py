@@ -158,7 +158,7 @@ def fact_inventory(inventory_final: DataFrame, dim_store_df: DataFrame,
     )
 
 
-# Reference SQL (DuckDB) for the dimension queries, used by tests. Name order is byte order,
+# The same results as DuckDB SQL, for the dimension queries, used by tests. Name order is byte order,
 # which for UTF-8 text is code-point order.
 DISTINCT_MEMBERS_SQL = "SELECT DISTINCT tienda FROM pos_sales_raw"
 MAX_KEY_OFFSET_SQL = (

@@ -238,7 +238,7 @@ def audit_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the delivery queries, used by tests. ``json_type`` of a key is
+# The same results as DuckDB SQL, for the delivery queries, used by tests. ``json_type`` of a key is
 # NULL when the key is absent and 'NULL' when it holds JSON null.
 _PARSED_SQL = """
 WITH v AS (SELECT message_id, publish_time, payload,

@@ -163,7 +163,7 @@ def rejection_counts(df: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the raw-line filters, used by tests over the landed tables.
+# The same results as DuckDB SQL, for the raw-line filters, used by tests over the landed tables.
 def _sql_rules() -> dict[str, str]:
     from comanda.functions.cells import sql_int, sql_null_tokens, sql_number, sql_present
 

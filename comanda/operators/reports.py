@@ -180,7 +180,7 @@ def star_sales(fact_sales: DataFrame, dim_store: DataFrame, dim_product: DataFra
     )
 
 
-# Reference SQL (DuckDB) for the reports over the sales final table, used by tests. Money is
+# The same results as DuckDB SQL, for the reports over the sales final table, used by tests. Money is
 # summed exactly as decimals and quotients rounded half away from zero, as above.
 _ROUND = "(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
 SALES_DAILY_SQL = (

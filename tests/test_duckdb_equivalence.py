@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same bag of rows as DuckDB over the same tables."""
+"""Each query with DuckDB SQL stating its result returns the same bag of rows as DuckDB."""
 
 import pytest
 
