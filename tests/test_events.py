@@ -138,3 +138,13 @@ def test_streams_match_batch_across_a_restart(spark):
             assert sorted(map(tuple, stored), key=str) == sorted(map(tuple, batch.collect()), key=str)
         if not dedup:
             assert wh.table("delivery_rejects").count() == 5
+
+
+def test_disk_backed_state_gives_the_same_rows(spark):
+    frame = messages(spark)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="work-")
+    wh = Warehouse.fresh(spark, "rocksdb-test")
+    _land(spark, landing, frame, 0, len(SEQUENCE))
+    run_delivery_stream(wh, landing, work, dedup=True, files_per_batch=4, disk_state=True)
+    assert sorted(r.pedido_id for r in wh.table("delivery_realtime").collect()) == [1, 3, 5, 7]
