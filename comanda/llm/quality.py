@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comanda.llm import linear
 from comanda.llm.words import (NEW_LINE, SEPARATOR, Text, by_size, covered, mix, repeated, span_hashes,
-                               window_starts, _BYTE)
+                               window_starts)
 
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS = 20
@@ -37,7 +37,7 @@ def duplicate_lines(text: Text) -> np.ndarray:
     lined = total[stop] > total[start]
     start, stop = start[lined], stop[lined]
     row = np.searchsorted(text.offsets, start, side="right") - 1
-    keys = span_hashes(_BYTE[text.data], start, stop) ^ mix(row.astype(np.uint64))
+    keys = span_hashes(text.data, start, stop) ^ mix(row.astype(np.uint64))
     _, earliest = np.unique(keys, return_index=True)
     again = np.ones(len(keys), np.int64)
     again[earliest] = 0

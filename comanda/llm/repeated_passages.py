@@ -60,7 +60,7 @@ class Runs:
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays one after the other, each with its type and length, compressed."""
     head = np.array([x for a in arrays for x in (ord(a.dtype.char), len(a))], np.int64)
-    return zstandard.compress(b"".join([bytes([len(arrays)]), head.tobytes(), *(a.tobytes() for a in arrays)]), 1)
+    return zstandard.compress(b"".join([bytes([len(arrays)]), head.tobytes(), *(a.tobytes() for a in arrays)]), 3)
 
 
 def unpack(parcel: bytes) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm.linear import calibrate, labelled
-from comanda.llm.words import Text, Words, by_size, mix, span_hashes, _BYTE
+from comanda.llm.words import Text, Words, by_size, span_hashes
 from comanda.session import prepare
 
 #: Toxic and other labelled documents learned from, at most so many of each, chosen by hash of the id.
@@ -43,9 +43,8 @@ class Tokens:
     def of(cls, text: Text) -> Tokens:
         text = text.lower_ascii()
         words = text.words(_ASCII_OTHER)
-        values = _BYTE[text.data]
         size = words.end - words.start
-        slots = [(span_hashes(values, words.start, words.start + np.minimum(size, k))
+        slots = [(span_hashes(text.data, words.start, words.start + np.minimum(size, k))
                   * np.where(size > k, np.uint64(2 * k + 1), np.uint64(1)) >> np.uint64(64 - BITS)).astype(np.int32)
                  for k in PREFIXES]
         stops = np.concatenate([[0], np.cumsum(_STOPS[text.data])])

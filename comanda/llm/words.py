@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 SEPARATOR = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 NEW_LINE = 10
 SLICE_BYTES = 4 << 20
+STRETCH = 1 << 18
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
 
@@ -42,11 +43,24 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of values[start:end] for each span, from prefix sums."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(_BASE, len(values)), out=total[1:])
-    return mix((total[end] - total[start]) * _power(_INVERSE, len(values) + 1)[start]
-               + (end - start).astype(np.uint64))
+    """A hash of values[start:end] for each span, from prefix sums; starts must ascend.
+
+    ``values`` are bytes or 64-bit hashes. Spans are taken a stretch of values at a time, so that memory
+    does not grow with the text."""
+    out = np.zeros(len(start), np.uint64)
+    cuts = np.searchsorted(start, np.arange(0, len(values) + STRETCH, STRETCH)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        if a == b:
+            continue
+        low = int(start[a])
+        some = values[low:int(end[a:b].max())]
+        some = _BYTE[some] if some.dtype == np.uint8 else some
+        total = np.zeros(len(some) + 1, np.uint64)
+        np.cumsum(some * _power(_BASE, len(some)), out=total[1:])
+        first, last = start[a:b] - low, end[a:b] - low
+        out[a:b] = mix((total[last] - total[first]) * _power(_INVERSE, len(some) + 1)[first]
+                       + (last - first).astype(np.uint64))
+    return out
 
 
 @dataclass
@@ -117,7 +131,7 @@ class Words:
         return np.repeat(np.arange(len(self.text)), self.counts())
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE[self.text.data], self.start, self.end)
+        return span_hashes(self.text.data, self.start, self.end)
 
     def joined(self) -> Words:
         """The same words with exactly one space after each."""
