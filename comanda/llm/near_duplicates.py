@@ -2,8 +2,8 @@
 
 One-permutation hashing with optimal densification gives each distinct set a signature; sets that share
 a band of it meet in a bucket. A bucket first proposes a star, its lowest document against each other
-one, and every proposal is confirmed on the full sets. Buckets that the confirmed links leave in more
-than one piece then compare across the pieces, so that no link is lost."""
+one, and every proposal is confirmed on the full sets. Stars that the confirmed links leave in more
+than one piece are then compared across the pieces, so that no link is lost."""
 
 from __future__ import annotations
 
@@ -117,7 +117,8 @@ def _confirm(percent: int):
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    ids = ids.toDF("doc_id").distinct()
+    # A merge join at every size: the ids grow with the corpus, so they are never broadcast.
+    ids = ids.toDF("doc_id").distinct().hint("merge")
     return materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"), "sets")
 
 
@@ -160,36 +161,31 @@ def _incidence(flat: np.ndarray, n: np.ndarray, some: np.ndarray) -> np.ndarray:
 
 
 def _piles(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """The sets of (piece, id) rows in piles of about PILE, each a row."""
-    count = rows.groupBy("piece").agg(F.ceil(F.count("*") / PILE).alias("piles"))
-    return (rows.join(count, "piece").join(sets, "id")
-            .groupBy("piece", F.pmod(F.xxhash64("id"), "piles").alias("pile"))
+    """The sets of (centre, id) rows in piles of about PILE, each a row."""
+    count = rows.groupBy("centre").agg(F.ceil(F.count("*") / PILE).alias("piles"))
+    return (rows.join(count, "centre").join(sets, "id")
+            .groupBy("centre", F.pmod(F.xxhash64("id"), "piles").alias("pile"))
             .agg(F.collect_list(F.struct("id", "shingles")).alias(name)).drop("pile"))
 
 
-def _across_pieces(bands: DataFrame, pieces: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between documents that share a bucket but that no confirmed link has joined yet.
-
-    Each member of the smaller piece is compared with the members of the larger, pile against pile, so
-    that a large group costs few rows."""
-    size = pieces.groupBy(F.col("component").alias("piece")).agg(F.count("*").alias("size"))
-    placed = materialize(
-        bands.join(pieces, "id", "left").withColumn("piece", F.coalesce("component", "id")).join(size, "piece", "left")
-        .select("band", "id", "n", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "piece").alias("at")), "placed")
-    there = placed.groupBy("band", "at").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    split = there.groupBy("band").agg(F.count("*").alias("pieces")).where("pieces > 1").select("band")
-    there = materialize(there.join(split, "band", "left_semi"), "open")
-    asks = materialize(
-        placed.alias("x").join(there.alias("y"), "band")
-        .where(f"x.at < y.at and 100 * x.n >= {percent} * y.least and {percent} * x.n <= 100 * y.most")
-        .select(F.col("y.at.piece").alias("piece"), "x.id").distinct(), "asks")
-    members = (pieces.select(F.col("component").alias("piece"), "id")
-               .union(asks.select("piece", F.col("piece").alias("id"))).distinct()
-               .join(asks.select("piece").distinct(), "piece", "left_semi"))
-    members = materialize(members, "members")
-    sets = _shingles_of(docs, asks.select("id").union(members.select("id")), width)
-    return materialize(_piles(asks, sets, "asks").join(_piles(members, sets, "members"), "piece")
-                       .select("asks", "members").mapInArrow(_compare(percent), "a long, b long"), "links")
+def _within_stars(star: DataFrame, pieces: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links inside stars whose documents the links to the centre left in more than one piece.
+
+    Documents outside a star's largest piece are compared with all of the star, pile against pile, so
+    that a large star costs few rows. A star of two is settled already."""
+    ends = star.select(F.col("a").alias("centre"), F.col("b").alias("id"))
+    members = materialize(
+        ends.union(ends.select("centre", "centre").distinct()).join(pieces, "id", "left")
+        .select("centre", "id", F.coalesce("component", "id").alias("piece")), "stars")
+    split = (members.groupBy("centre", "piece").agg(F.count("*").alias("n"))
+             .groupBy("centre").agg(F.max(F.struct("n", "piece")).alias("main"), F.sum("n").alias("all"))
+             .where("all > 2 and all > main.n").select("centre", F.col("main.piece").alias("main")))
+    members = materialize(members.join(split, "centre"), "split-stars")
+    sets = _shingles_of(docs, members.select("id"), width)
+    loose = members.where("piece <> main").select("centre", "id")
+    return materialize(
+        _piles(loose, sets, "asks").join(_piles(members.select("centre", "id"), sets, "members"), "centre")
+        .select("asks", "members").mapInArrow(_compare(percent), "a long, b long").where("a <> b"), "links")
 
 
 def group_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -209,12 +205,12 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int =
     bands = sets.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     centres = materialize(bands.groupBy("band").agg(F.min(F.struct("id", "n")).alias("centre"), F.count("*").alias("size"))
                           .where("size > 1").select("band", "centre.*"), "centres")
-    alike = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    star = materialize(bands.alias("y").join(centres.alias("x"), "band").where(f"x.id < y.id and {alike}")
-                       .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "star")
-    links = confirmed(star, docs, width, percent)
+    star = materialize(bands.alias("y").join(centres.alias("x"), "band").where("x.id < y.id").select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"),
+        (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")).alias("alike")).distinct(), "star")
+    links = confirmed(star.where("alike").select("a", "b"), docs, width, percent)
     pieces = connected_components(links)
-    more = _across_pieces(bands.join(centres.select("band"), "band"), pieces, docs, width, percent)
+    more = _within_stars(star, pieces, docs, width, percent)
     pieces = connected_components(links.union(more))
     groups = sets.select(*same, "id").join(pieces, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return signed.join(groups, same, "left").select(
