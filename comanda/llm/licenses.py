@@ -63,7 +63,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.array_join(lines, "\n"), r"[^\p{L}\p{N}\n]+", " ")
     for pattern, to in EQUIVALENT:
         words = F.regexp_replace(words, pattern, to)
-    return F.filter(F.transform(F.split(words, "\n"), F.trim), lambda x: x != "")
+    return F.filter(F.transform(F.split(words, "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def canonical_text(lines: Column) -> Column:
