@@ -67,7 +67,8 @@ def int_cell(c: str | Column) -> Column:
     """A bigint from whole-number text such as ``7``, `` 7`` or ``7.0``, else null."""
     chars_ok, value = _decimal(null_tokens(c))
     whole = chars_ok & (value == F.floor(value)) & (F.abs(value) < _LONG_LIMIT)
-    return F.when(whole, value.cast("bigint"))
+    # Digits alone are read as they stand: a double holds only 53 bits of them.
+    return F.when(whole, F.coalesce(null_tokens(c).try_cast("bigint"), value.cast("bigint")))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from comanda.functions.cells import number_cell
+
 # Required event fields, in the order their absence is reported.
 EVENT_FIELDS = ["pedido_id", "estado", "fecha_evento", "monto"]
 
@@ -23,11 +25,31 @@ DELIVERY_SCHEMA = (
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
+# ISO 8601 date and time text; an offset is allowed only where the sender stamps one.
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
+_OFFSET = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
+
 
 def parse_object(payload: str | Column) -> Column:
     """The payload as a variant when it is a JSON object without repeated keys, else null."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.when(p.rlike(_OBJECT_START), F.try_parse_json(p))
+    # Parsed as the one element of an array: a parser may stop after a first object and so
+    # overlook what follows it.
+    v = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    alone = p.rlike(_OBJECT_START) & F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+
+def object_keys(payload: str | Column) -> Column:
+    """The keys of a payload that is one JSON object, repeated keys allowed, else null."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    alone = p.rlike(_OBJECT_START) & (F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1)
+    return F.when(alone, F.json_object_keys(p))
+
+
+def _time(text: Column, form: str) -> Column:
+    """A time from text of exactly this form; a bare clock time would mean today's date."""
+    return F.when(text.rlike(f"^{form}$"), F.try_to_timestamp(text))
 
 
 def has_key(v: Column, key: str) -> Column:
@@ -55,9 +77,9 @@ def typed_fields(v: Column) -> list[Column]:
     return [
         text_of(v, "pedido_id").try_cast("bigint").alias("pedido_id"),
         text_of(v, "estado").alias("estado"),
-        F.try_to_timestamp(text_of(v, "fecha_evento")).alias("fecha_evento"),
-        text_of(v, "monto").try_cast("double").alias("monto"),
-        F.try_to_timestamp(text_of(v, "created_at")).alias("created_at"),
+        _time(text_of(v, "fecha_evento"), _TIME).alias("fecha_evento"),
+        number_cell(text_of(v, "monto")).alias("monto"),
+        _time(text_of(v, "created_at"), f"{_TIME}{_OFFSET}?").alias("created_at"),
     ]
 
 

@@ -20,6 +20,7 @@ from comanda.functions.payloads import (
     DELIVERY_COLUMNS,
     EVENT_FIELDS,
     has_key,
+    object_keys,
     is_json_null,
     parse_object,
     typed_fields,
@@ -52,14 +53,15 @@ def _v() -> Column:
 def event_intake(parsed: DataFrame) -> DataFrame:
     """Status per message as the intake service answers: 500 for a payload that is not a JSON
     object, 400 naming the first absent required key, else 200 (values are not checked)."""
+    keys = object_keys("payload")
     missing = F.lit(None).cast("string")
     for field in reversed(EVENT_FIELDS):
-        missing = F.when(~has_key(_v(), field), F.lit(field)).otherwise(missing)
-    status = F.when(~F.col("is_object"), 500).when(missing.isNotNull(), 400).otherwise(200)
+        missing = F.when(~F.array_contains(keys, field), F.lit(field)).otherwise(missing)
+    status = F.when(keys.isNull(), 500).when(missing.isNotNull(), 400).otherwise(200)
     return parsed.select(
         "message_id",
         status.cast("int").alias("status"),
-        F.when(F.col("is_object"), missing).alias("missing_field"),
+        F.when(keys.isNotNull(), missing).alias("missing_field"),
     )
 
 

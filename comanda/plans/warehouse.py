@@ -128,6 +128,23 @@ class Warehouse:
         """Append rows (append mode)."""
         self._physical(table, df).write.insertInto(self.name(table), overwrite=False)
 
+    def append_once(self, table: str, df: DataFrame, staging: str) -> None:
+        """Append rows so that repeating the call with the same staging folder adds none twice.
+
+        The rows are written to the folder, and finished files are then moved into the table one
+        by one. A repeat after a failure finds the folder complete and moves what is left."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path
+        files = path(staging).getFileSystem(conf)
+        if not files.exists(path(f"{staging}/_SUCCESS")):
+            self._physical(table, df).write.mode("overwrite").parquet(staging)
+        target = self.location(table)
+        for part in files.globStatus(path(f"{staging}/part-*")):
+            name = part.getPath().getName()
+            if not files.rename(part.getPath(), path(f"{target}/{name}")):
+                raise OSError(f"cannot move {name} from {staging} to {target}")
+        self.spark.catalog.refreshTable(self.name(table))
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace every row, keeping the table definition (replace mode). ``df`` must not read
         the same table; see :meth:`merge` for that."""

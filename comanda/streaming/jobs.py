@@ -43,9 +43,9 @@ def run_delivery_stream(wh: Warehouse, landing: str, work: str, dedup: bool = Tr
     if disk_state:
         use_disk_backed_state(wh.spark)
     writer = BatchWriter(
-        lambda df: wh.append("delivery_realtime", df),
-        lambda df: wh.append("delivery_rejects", df),
-        lambda df: wh.append("delivery_audit", df),
+        lambda df, staging: wh.append_once("delivery_realtime", df, staging),
+        lambda df, staging: wh.append_once("delivery_rejects", df, staging),
+        lambda df, staging: wh.append_once("delivery_audit", df, staging),
         work,
         dedup=dedup,
     )
@@ -93,7 +93,7 @@ def landed_sales_stream(spark: SparkSession, landing: str, files_per_batch: int
                         ) -> DataFrame:
     """Sales CSV drops landed as ``<landing>/<received_at stamp>/<source_file>``, as a stream
     of text cells; binding by header happens per micro-batch."""
-    return csv_cells(spark, landing, len(SALES_CSV_TYPES), stream=True,
+    return csv_cells(spark, landing, stream=True,
                      files_per_batch=files_per_batch)
 
 

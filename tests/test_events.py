@@ -5,6 +5,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from comanda.operators import events as ev
@@ -148,3 +150,47 @@ def test_disk_backed_state_gives_the_same_rows(spark):
     _land(spark, landing, frame, 0, len(SEQUENCE))
     run_delivery_stream(wh, landing, work, dedup=True, files_per_batch=4, disk_state=True)
     assert sorted(r.pedido_id for r in wh.table("delivery_realtime").collect()) == [1, 3, 5, 7]
+
+
+def test_only_one_plain_object_is_an_event(spark):
+    # Made-up payloads with trailing text, repeated keys, and values that are not what they seem.
+    rest = '"estado": "X", "fecha_evento": %s, "monto": %s}'
+    rows = [(1, '{"pedido_id": 1, ' + rest % ('"2025-01-01T10:00:00"', '"12.5"')), (2, '{"pedido_id": 1} x'),
+            (3, '{"pedido_id": 1}, {"pedido_id": 2}'), (4, '{"pedido_id": 1, "pedido_id": 2}'),
+            (5, '{"pedido_id": 5, ' + rest % ('"12:30:00"', '"12.5d"')), (6, '{"pedido_id": 6, ' + rest % ("2025", "1")),
+            (7, '{"pedido_id": 7, ' + rest % ('"2025-01-01T10:00:00+05:00"', "-2"))]
+    frame = spark.createDataFrame(rows, "message_id bigint, payload string").withColumn("publish_time", F.current_timestamp())
+    parsed = ev.parse_payloads(frame)
+    got = {r.message_id: (r.is_object, r.fecha_evento is not None, r.monto) for r in parsed.collect()}
+    assert got == {1: (True, True, 12.5), 2: (False, False, None), 3: (False, False, None), 4: (False, False, None),
+                   5: (True, False, None), 6: (True, False, 1.0), 7: (True, False, -2.0)}
+    intake = {r.message_id: (r.status, r.missing_field) for r in ev.event_intake(parsed).collect()}
+    assert intake == {1: (200, None), 2: (500, None), 3: (500, None), 4: (400, "estado"), 5: (200, None),
+                      6: (200, None), 7: (200, None)}
+
+
+@pytest.mark.parametrize("dedup", [True, False])
+def test_a_failed_sink_write_loses_and_repeats_nothing(spark, monkeypatch, dedup):
+    frame = messages(spark)
+    results = []
+    for broken in [None, ("before", "delivery_realtime"), ("after", "delivery_realtime"), ("after", "delivery_rejects")]:
+        landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="work-")
+        wh = Warehouse.fresh(spark, "retry-test")
+        _land(spark, landing, frame, 0, len(SEQUENCE))
+        append = Warehouse.append_once
+
+        def fail(self, table, df, staging, broken=broken):
+            if broken != ("before", table):
+                append(self, table, df, staging)
+            if broken and broken[1] == table:
+                raise OSError("made-up failure of a sink")
+
+        if broken:
+            with monkeypatch.context() as patch:
+                patch.setattr(Warehouse, "append_once", fail)
+                with pytest.raises(Exception, match="made-up failure"):
+                    run_delivery_stream(wh, landing, work, dedup=dedup, files_per_batch=5)
+        run_delivery_stream(wh, landing, work, dedup=dedup, files_per_batch=5)
+        results.append([sorted(map(tuple, wh.table(t).collect()), key=str)
+                        for t in ("delivery_realtime", "delivery_rejects", "delivery_audit")])
+    assert all(r == results[0] for r in results) and results[0][0]

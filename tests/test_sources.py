@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from comanda.sources.csv_files import SALES_CSV_TYPES, read_header_csv
 from comanda.sources.json_events import read_json_array_events
 
@@ -24,6 +26,27 @@ def test_csv_binds_columns_by_each_files_header(spark):
     ], key=str)
 
 
+def test_csv_keeps_files_with_other_columns(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up drops: a leading extra column and doubled quotes; one column missing.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('caja,fecha,tienda,producto,cantidad,total,nota\n'
+                 '9,2025-01-01,Surco,"Combo ""XL"", 2",3,40.5,"a, b"\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("tienda,fecha,producto,cantidad\nLince,2025-01-02,Pizza,9007199254740993\n")
+    got = sorted(map(tuple, read_header_csv(spark, folder, SALES_CSV_TYPES).collect()))
+    assert got == [("2025-01-01", "Surco", 'Combo "XL", 2', 3, 40.5),
+                   ("2025-01-02", "Lince", "Pizza", 9007199254740993, None)]
+
+
+def test_csv_without_a_header_fails_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "bare.csv"), "w", encoding="utf-8") as fh:
+        fh.write("2025-01-01,Surco,Pizza,1,2\n")
+    with pytest.raises(Exception, match="no header line in .*bare.csv"):
+        read_header_csv(spark, folder, SALES_CSV_TYPES).collect()
+
+
 def test_json_arrays_type_fields_by_json_type(spark):
     folder = tempfile.mkdtemp(prefix="json-")
     # Made-up delivery events, one field of the wrong JSON type per object.
