@@ -23,8 +23,8 @@ PERCENT = 80
 #: Signature bins, and bins in a band. Sets at similarity 0.8 share one of the 42 bands but for 3 in a million.
 BINS, BAND = 256, 6
 BANDS = BINS // BAND
-#: Documents whose sets travel as one row when pieces are compared.
-PILE = 64
+#: Documents whose sets travel as one row when pieces are compared, and piles on a side of one task's share.
+PILE, SHARE = 64, 8
 EMPTY = np.uint64(0)
 _TRY = np.argsort(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -160,31 +160,34 @@ def _incidence(flat: np.ndarray, n: np.ndarray, some: np.ndarray) -> np.ndarray:
     return out
 
 
-def _piles(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """The sets of (centre, id) rows in piles of about PILE, each a row."""
-    count = rows.groupBy("centre").agg(F.ceil(F.count("*") / PILE).alias("piles"))
-    return (rows.join(count, "centre").join(sets, "id")
-            .groupBy("centre", F.pmod(F.xxhash64("id"), "piles").alias("pile"))
-            .agg(F.collect_list(F.struct("id", "shingles")).alias(name)).drop("pile"))
+def _piles(rows: DataFrame, sets: DataFrame, own: str, other: str, name: str) -> DataFrame:
+    """The sets of (centre, id) rows in ``own`` piles, each a row, once for each share of the ``other`` side."""
+    return (rows.join(sets, "id").groupBy("centre", other, F.pmod(F.xxhash64("id"), own).alias("pile"))
+            .agg(F.collect_list(F.struct("id", "shingles")).alias(name))
+            .select("centre", name, F.floor(F.col("pile") / SHARE).alias(own),
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(other) - 1) / SHARE))).alias(other)))
 
 
 def _within_stars(star: DataFrame, pieces: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links inside stars whose documents the links to the centre left in more than one piece.
 
     Documents outside a star's largest piece are compared with all of the star, pile against pile, so
-    that a large star costs few rows. A star of two is settled already."""
+    that a large star costs few rows; its comparisons are dealt over tasks in squares of SHARE by SHARE
+    piles. A star of two is settled already."""
     ends = star.select(F.col("a").alias("centre"), F.col("b").alias("id"))
     members = materialize(
         ends.union(ends.select("centre", "centre").distinct()).join(pieces, "id", "left")
         .select("centre", "id", F.coalesce("component", "id").alias("piece")), "stars")
     split = (members.groupBy("centre", "piece").agg(F.count("*").alias("n"))
              .groupBy("centre").agg(F.max(F.struct("n", "piece")).alias("main"), F.sum("n").alias("all"))
-             .where("all > 2 and all > main.n").select("centre", F.col("main.piece").alias("main")))
+             .where("all > 2 and all > main.n").select(
+                 "centre", F.col("main.piece").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / PILE).alias("ask"),
+                 F.ceil(F.col("all") / PILE).alias("member")))
     members = materialize(members.join(split, "centre"), "split-stars")
     sets = _shingles_of(docs, members.select("id"), width)
-    loose = members.where("piece <> main").select("centre", "id")
+    asks = _piles(members.where("piece <> main"), sets, "ask", "member", "asks")
     return materialize(
-        _piles(loose, sets, "asks").join(_piles(members.select("centre", "id"), sets, "members"), "centre")
+        asks.join(_piles(members, sets, "member", "ask", "members"), ["centre", "ask", "member"])
         .select("asks", "members").mapInArrow(_compare(percent), "a long, b long").where("a <> b"), "links")
 
 
