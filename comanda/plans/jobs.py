@@ -15,7 +15,7 @@ from comanda.operators import dimensional as dims
 from comanda.operators import events as ev
 from comanda.operators import quality as q
 from comanda.operators import reports
-from comanda.operators.files import clean_files, merge_candidates
+from comanda.operators.files import clean_files, refused_files
 from comanda.plans import loads
 from comanda.plans.refresh import refresh_warehouse as run_refresh
 from comanda.plans.warehouse import Warehouse
@@ -79,8 +79,7 @@ def refused_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sales files whose load aborts (bad_date) or whose merge is refused
     (repeated_key), with the file's line count."""
     typed, verdicts = loads.parse_lines(_t(spark, folder, "pos_sales_raw"), "sales")
-    _, refused = merge_candidates(clean_files(typed, "sales", verdicts), "sales")
-    return loads.refused_report(verdicts, refused)
+    return loads.refused_report(verdicts, refused_files(clean_files(typed, "sales", verdicts)))
 
 
 # ----------------------------------------------------------------------------- stock-count lines
@@ -372,8 +371,10 @@ def validate_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the local stream refuses, with reason and payload."""
-    return ev.event_rejects(_parsed(spark, folder))
+    """Messages the local stream refuses, with reason and payload, written to the quarantine."""
+    wh = Warehouse.fresh(prepare(spark), "event-rejects")
+    wh.append("delivery_rejects", ev.event_rejects(_parsed(spark, folder)))
+    return wh.table("delivery_rejects")
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,7 +433,8 @@ def conform_events(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_ingest_time(spark: SparkSession, folder: str, now: str = PUBLISH_NOW) -> DataFrame:
     """Accepted messages as typed events, their ingest time set to ``now``, replacing any
     value the sender gave."""
-    accepted = ev.event_intake(_parsed(spark, folder)).where("status = 200").select("message_id")
-    parsed = _parsed(spark, folder).join(accepted, "message_id", "left_semi")
-    return parsed.select("message_id", "pedido_id", "estado", "fecha_evento", "monto",
-                         F.to_timestamp(F.lit(now)).alias("created_at"))
+    parsed = _parsed(spark, folder)
+    accepted = ev.event_intake(parsed).where("status = 200").select("message_id")
+    return parsed.join(accepted, "message_id", "left_semi").select(
+        "message_id", "pedido_id", "estado", "fecha_evento", "monto",
+        F.to_timestamp(F.lit(now)).alias("created_at"))

@@ -43,9 +43,11 @@ TABLES: dict[str, tuple[str, list[str]]] = {
 }
 
 
-# Operational tables kept beside the warehouse: the delivery quarantine, per-batch stream
-# counts and the streamed delivery summary.
+# Operational tables kept beside the warehouse: files that a load aborted or a merge refused, the
+# delivery quarantine, per-batch stream counts and the streamed delivery summary.
 OPS_TABLES: dict[str, tuple[str, list[str]]] = {
+    "file_rejects": ("feed string, source_file string, received_at timestamp, reason string, "
+                     "rows bigint", []),
     "delivery_rejects": ("message_id bigint, publish_time timestamp, payload string, "
                          "reason string", []),
     "delivery_audit": ("batch_id bigint, read bigint, bad_json bigint, no_key bigint, "

@@ -76,6 +76,8 @@ def test_merge_equals_applying_files_one_by_one(spark):
     assert got == want
     assert {r.source_file for r in result.refused.collect()} == {"f3.csv"}
     assert {r.source_file for r in result.aborted.collect()} == {"f2.csv"}
+    report = {(r.feed, r.source_file, r.reason, r.rows) for r in wh.table("file_rejects").collect()}
+    assert report == {("sales", "f2.csv", "bad_date", 2), ("sales", "f3.csv", "repeated_key", 2)}
 
 
 def test_dense_ids_match_row_numbers_with_a_hot_key(spark):
