@@ -133,18 +133,23 @@ class Warehouse:
     def append_once(self, table: str, df: DataFrame, staging: str) -> None:
         """Append rows so that repeating the call with the same staging folder adds none twice.
 
-        The rows are written to the folder, and finished files are then moved into the table one
-        by one. A repeat after a failure finds the folder complete and moves what is left."""
+        Each attempt writes the rows to a folder of its own inside it, and the files of the first
+        finished one are then moved into the table one by one. A repeat after a failure finds
+        that attempt and moves what is left."""
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path
         files = path(staging).getFileSystem(conf)
-        if not files.exists(path(f"{staging}/_SUCCESS")):
-            self._physical(table, df).write.mode("overwrite").parquet(staging)
+        finished = list(files.globStatus(path(f"{staging}/*/_SUCCESS")) or [])
+        if finished:
+            attempt = finished[0].getPath().getParent().toString()
+        else:
+            attempt = f"{staging}/{uuid.uuid4().hex[:12]}"
+            self._physical(table, df).write.parquet(attempt)
         target = self.location(table)
-        for part in files.globStatus(path(f"{staging}/part-*")):
+        for part in files.globStatus(path(f"{attempt}/part-*")):
             name = part.getPath().getName()
             if not files.rename(part.getPath(), path(f"{target}/{name}")):
-                raise OSError(f"cannot move {name} from {staging} to {target}")
+                raise OSError(f"cannot move {name} from {attempt} to {target}")
         self.spark.catalog.refreshTable(self.name(table))
 
     def replace(self, table: str, df: DataFrame) -> None:
