@@ -21,6 +21,7 @@ from comanda.plans.refresh import refresh_warehouse as run_refresh
 from comanda.plans.warehouse import Warehouse
 from comanda.session import materialize, prepare
 from comanda.sources.tables import read_table, scan_table as scan_named
+from comanda.streaming.jobs import run_delivery_stream
 
 # Calendar anchor for the date dimension: a fixed business date, never the clock.
 AS_OF = "2026-06-01"
@@ -378,8 +379,12 @@ def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Message counts per outcome of the deduplicating stream."""
-    return ev.audit_counts(_parsed(spark, folder))
+    """Message counts per outcome of the deduplicating stream, summed over the counts that it
+    publishes for each micro-batch."""
+    wh = Warehouse.fresh(prepare(spark), "audit-events")
+    run_delivery_stream(wh, f"{folder}/delivery_payloads.parquet", f"{wh.root}-stream")
+    return wh.table("delivery_audit").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["read", *ev.OUTCOMES]])
 
 
 def event_intake(spark: SparkSession, folder: str) -> DataFrame:
