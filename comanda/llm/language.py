@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comanda.session import prepare
+from comanda.session import materialize, prepare
 
 #: Most frequent letter runs that make a profile, and the longest run.
 PROFILE, LONGEST = 300, 3
@@ -82,7 +82,9 @@ def learn_profiles(docs: DataFrame, train: Column | None = None) -> Profiles:
     ids = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell"))
     each = Window.partitionBy("lang", "cell").orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id")
     chosen = ids.withColumn("at", F.row_number().over(each)).where(F.col("at") <= TEXTS_PER_LANGUAGE // CELLS)
-    rows = known.select("doc_id", "lang", "text").join(chosen.select("doc_id", "lang").distinct(), ["doc_id", "lang"]).collect()
+    # Written first, so that Spark sees how few they are and leaves the texts where they lie.
+    chosen = materialize(chosen.select("doc_id", "lang").distinct(), "profile-ids")
+    rows = known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"]).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows):
         texts.setdefault(row.lang, []).append(row.text)
