@@ -5,6 +5,8 @@ and joined with the digests of the known texts, which pass through the same norm
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,34 +49,44 @@ KNOWN = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
-#: Spellings that mean the same, applied in order to lower-case words with single spaces.
+#: Lines that say whose copyright it is, in lower case; a sentence about copyright may also be wrapped before that word.
+COPYRIGHT = (r"^\W*(?:copyright\b(?!\W*$|\W*(?:notice|holder|owner|law|license|interest|treaty|statement|disclaimer|"
+             r"and|or|on|in|the(?:\W+software|\W*$)|more|then|also|like|those|are|if|including|resulting|patent|line|permission|ownership|doctrine)s?\b)"
+             r"|\(c\)\W*(?:copyright|\d{4}|[<\[{])|©|all rights reserved\W*$)")
+#: Spellings that mean the same, applied in order to lower-case words with single spaces: a string that every
+#: match contains, so that most texts need no regular expression, the pattern, and what replaces it.
 EQUIVALENT = [
-    (r"\blicence(d?)\b", "license$1"), (r"\b(?:version|ver) (?=\d)|\bv(?=\d)", ""), (r"\b(\d+) 0\b", "$1"),
-    (r"\bcreative commons attribution\b", "cc by"), (r"\bnon ?commercial\b", "nc"), (r"\bshare ?alike\b", "sa"),
-    (r"\b(?:th[ei]s? (?:work|software|project|file|program|code) is )?(?:released|distributed|made available|available|licensed)"
+    ("licence", r"\blicence(d?)\b", "license$1"), ("version ", r"\bversion (?=\d)", ""), ("ver ", r"\bver (?=\d)", ""),
+    ("v", r"v(?=\d)(?<![\p{L}\p{N}]v)", ""), (" 0", r"\b(\d+) 0\b", "$1"),
+    ("creative commons attribution", r"\bcreative commons attribution\b", "cc by"),
+    ("commercial", r"\bnon ?commercial\b", "nc"), ("alike", r"\bshare ?alike\b", "sa"),
+    (" under", r"\b(?:th[ei]s? (?:work|software|project|file|program|code) is )?(?:released|distributed|made available|available|licensed)"
      r" under(?: the)?(?: terms of the)?\b", "under"),
 ]
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical words, without blank lines and copyright lines."""
-    lines = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"),
-                     lambda x: ~x.rlike(r"^\W*(copyright|\(c\)|©|all rights reserved)"))
-    words = F.regexp_replace(F.array_join(lines, "\n"), r"[^\p{L}\p{N}\n]+", " ")
-    for pattern, to in EQUIVALENT:
-        words = F.regexp_replace(words, pattern, to)
-    return F.filter(F.transform(F.split(words, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+def _respelled(needle: str, pattern: str, to: str) -> Callable[[Column], Column]:
+    return lambda x: F.when(F.contains(x, F.lit(needle)), F.regexp_replace(x, pattern, to)).otherwise(x)
+
 
+def canonical_parts(text: Column) -> Column:
+    """A text in canonical words, however it was wrapped, and then each of its lines.
 
-def canonical_text(lines: Column) -> Column:
-    """Canonical lines as one text, however it was wrapped."""
-    return F.array_join(lines, " ")
+    Blank lines and copyright lines are left out."""
+    lines = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), lambda x: ~x.rlike(COPYRIGHT))
+    words = F.split(F.regexp_replace(F.array_join(lines, "\n"), r"[^\p{L}\p{N}\n]+", " "), "\n")
+    lines = F.filter(F.transform(words, lambda x: F.trim(x)), lambda x: x != "")
+    # Inside a lambda the lines are computed once, though named twice.
+    parts = F.flatten(F.transform(F.array(lines), lambda x: F.concat(F.array(F.array_join(x, " ")), x)))
+    for same in EQUIVALENT:
+        parts = F.transform(parts, _respelled(*same))
+    return parts
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
     """(digest, license_id) of the known texts; the first named wins where two say the same."""
     rows = spark.createDataFrame([(i, *k) for i, k in enumerate(known)], "rank int, license_id string, text string")
-    return (rows.withColumn("digest", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256))
+    return (rows.withColumn("digest", F.sha2(canonical_parts(F.col("text"))[0], 256))
             .groupBy("digest").agg(F.min_by("license_id", "rank").alias("license_id")))
 
 
@@ -84,8 +96,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text, ``known`` is from known_digests. Scope is ``text`` if the whole document
     is the licence (line 0), ``line`` if one line is, counted from 1 over the lines that are neither blank nor
     about copyright. Null and blank texts state nothing; repeated rows give repeated findings."""
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), canonical_lines(F.col("text")).alias("lines"))
-    parts = lines.where(F.size("lines") > 0).select(
-        "doc_id", F.posexplode(F.concat(F.array(canonical_text(F.col("lines"))), F.col("lines"))).alias("line", "part"))
-    return parts.select("doc_id", "line", F.sha2("part", 256).alias("digest")).join(known, "digest").select(
+    # Outer, as Spark would otherwise compute all parts a second time to see whether there are any.
+    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode_outer(canonical_parts(F.col("text"))).alias("line", "part"))
+    # Broadcast: one row for each known text, however many documents there are.
+    return parts.select("doc_id", "line", F.sha2("part", 256).alias("digest")).join(F.broadcast(known), "digest").select(
         "doc_id", "license_id", F.when(F.col("line") == 0, "text").otherwise("line").alias("scope"), "line")

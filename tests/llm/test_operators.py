@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import sys
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -172,6 +173,17 @@ def test_licenses_in_other_spellings(spark):
         (1, "MIT", "text"), (1, "MIT", "line"), (2, "MIT", "line"), (3, "GPL-3.0-only", "text"), (3, "GPL-3.0-only", "line")}
 
 
+@pytest.mark.parametrize("width", [30, 47, 60, 72, 79, 100, 5000])
+def test_licenses_at_any_line_width(spark, width):
+    known = [(name, text) for name, text in licenses.KNOWN if "\n" in text]
+    rows = []
+    for i, (_, text) in enumerate(known):
+        title, owner, *body = text.split("\n")
+        rows.append((i, "\n".join([title, owner, *textwrap.wrap(" ".join(body), width)])))
+    got = licenses.scan_licenses(documents(spark, rows), licenses.known_digests(spark)).where("scope = 'text'").collect()
+    assert {(r.doc_id, r.license_id) for r in got} == {(i, name) for i, (name, _) in enumerate(known)}
+
+
 def test_language_and_toxicity_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
