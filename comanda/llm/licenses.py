@@ -5,7 +5,9 @@ and joined with the digests of the known texts, which pass through the same norm
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,19 @@ ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUT
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """The texts in license_texts by SPDX identifier, also without the notes around the terms themselves."""
+    found = []
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda x: x.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms, terms + end, max(re.split(r"(?m)^={60,}$", text), key=len)]
+        found += [(file.name.removesuffix(".txt"), form) for form in dict.fromkeys(forms)]
+    return found
+
+
 #: Known licence texts and one-line notices, by SPDX identifier.
 KNOWN = [
     ("MIT", MIT), ("MIT", "Licensed under the MIT License."),
@@ -48,6 +63,7 @@ KNOWN = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *whole_texts(),
 ]
 #: Lines that say whose copyright it is, in lower case; a sentence about copyright may also be wrapped before that word.
 COPYRIGHT = (r"^\W*(?:copyright\b(?!\W*$|\W*(?:notice|holder|owner|law|license|interest|treaty|statement|disclaimer|"
@@ -62,6 +78,14 @@ EQUIVALENT = [
     ("commercial", r"\bnon ?commercial\b", "nc"), ("alike", r"\bshare ?alike\b", "sa"),
     (" under", r"\b(?:th[ei]s? (?:work|software|project|file|program|code) is )?(?:released|distributed|made available|available|licensed)"
      r" under(?: the)?(?: terms of the)?\b", "under"),
+    ("https", r"\bhttps\b", "http"), ("redistributions", r"\b[12ab] redistributions\b", "redistributions"),
+    ("neither the name", r"(?:\b[3c] )?\bneither the names? of .{1,99}? nor the names of\b", "neither the name nor the names of"),
+    # Titles before a text; a line that is only a title stays.
+    ("license", r"^(?:the )?(?:(?:mit|isc|apache|mozilla public|gnu (?:lesser |affero )?general public)|"
+     r"(?:(?:bsd|[23]|clause|new|or|revised|modified|simplified) ?)+) license(?: (?:mit|isc|bsd|expat|x11))?(?: [23])?"
+     r"(?: (?:\d+ )?(?:january|june) \d{4})?(?: http www apache org licenses)? (?=.)", ""),
+    ("international", r"^(?:cc by|attribution)(?: (?:nc|nd|sa|noderivatives))* 4 international(?: public license)? (?=.)", ""),
+    ("universal", r"^(?:creative commons legal code )?(?:creative commons )?cc0 1 universal (?=.)", ""),
 ]
 
 

@@ -175,15 +175,42 @@ def test_licenses_in_other_spellings(spark):
 
 @pytest.mark.parametrize("width", [30, 47, 60, 72, 79, 100, 5000])
 def test_licenses_at_any_line_width(spark, width):
-    known = [(name, text) for name, text in licenses.KNOWN if "\n" in text]
+    known = [("MIT", licenses.MIT), ("ISC", licenses.ISC)]
     rows = []
     for i, (_, text) in enumerate(known):
         title, owner, *body = text.split("\n")
         rows.append((i, "\n".join([title, owner, *textwrap.wrap(" ".join(body), width)])))
+    for name, text in licenses.whole_texts():
+        if "<name of author>" not in text:  # there a copyright statement stands within a paragraph
+            owned = re.sub(r"(?mi)^(\W*copyright \(c\).*)$", r"\n\1\n", text)
+            known.append((name, text))
+            rows.append((len(rows), "\n\n".join(
+                x if re.match(r"(?i)\W*copyright [(\[]", x) else textwrap.fill(x, width, break_long_words=False)
+                for x in re.split(r"\n\s*\n", owned))))
     got = licenses.scan_licenses(documents(spark, rows), licenses.known_digests(spark)).where("scope = 'text'").collect()
     assert {(r.doc_id, r.license_id) for r in got} == {(i, name) for i, (name, _) in enumerate(known)}
 
 
+def test_whole_licenses_with_and_without_titles(spark):
+    """One text of each licence that has a short title on lines of its own."""
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License",
+              "BSD-3-Clause": "BSD 3-Clause License", "Apache-2.0": "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/",
+              "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+              "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "MPL-2.0": "Mozilla Public License Version 2.0",
+              "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC-BY-4.0": "Attribution 4.0 International",
+              "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International"}
+    rows, want = [], set()
+    for name, title in titles.items():
+        text = "\n".join(x.strip() for x in max((t for n, t in licenses.KNOWN if n == name), key=len).split("\n"))
+        bare = text.removeprefix("MIT License\n").removeprefix(title).strip()
+        assert name.startswith("BSD") or bare != text.strip()
+        for form in (bare, f"{title}\n\n{bare}"):
+            want.add((len(rows), name))
+            rows.append((len(rows), form))
+    got = licenses.scan_licenses(documents(spark, rows), licenses.known_digests(spark)).where("scope = 'text'").collect()
+    assert {(r.doc_id, r.license_id) for r in got} == want
+
+
 def test_language_and_toxicity_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
