@@ -1,9 +1,10 @@
 """Packing documents into as few fixed-length sequences as possible by bin completion.
 
 Only the number of pieces of each length matters for a packing, and there are no more lengths than a
-sequence has tokens. The search runs on that table: around the longest piece left it enumerates fillings
-that no other dominates, prunes those that cannot waste less than the best one found, and repeats the
-winner as often as the counts allow. Spark then deals the pieces out to the planned places."""
+sequence has tokens. The search runs on that table: around the longest piece left it completes a filling
+that wastes least and that no other dominates, and repeats it as often as the counts allow. Which totals
+shorter pieces can still reach is known exactly, so no branch is tried in vain. Spark then deals the
+pieces out to the planned places."""
 
 from __future__ import annotations
 
@@ -19,8 +20,6 @@ from comanda.llm.tokens import cache_for
 from comanda.session import materialize, prepare
 
 SEQUENCE = 2048
-#: Fillings looked at for one sequence before the best of them is taken.
-LOOKS = 3000
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
@@ -48,30 +47,25 @@ def cut(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, end: int = 0
 def best_filling(counts: list[int], room: int) -> list[int]:
     """Lengths that fill ``room`` with the least waste, from counts[length] pieces of each length.
 
-    Branch and bound from long to short. The first branch always takes the longest piece that fits, which
-    is the best-fit filling and the first incumbent. A branch ends when nothing is wasted, or when the
-    pieces it may still use cannot fill more than the incumbent did."""
-    below = [0] * (room + 2)  # the longest available length up to each length
+    Bit t of a length's mark says whether pieces shorter than it can total t. From long to short, as many
+    pieces of each length are taken as leave a total that the shorter ones reach. No chosen piece could
+    give way to a longer one, as the filling would then exceed the room or the best total."""
+    fits, reach, shorter = (1 << room + 1) - 1, 1, []
     for n in range(1, room + 1):
-        below[n] = n if counts[n] else below[n - 1]
-    best: list[int] = []
-    least, looks = room, 0
-    stack: list[tuple[int, int, list[int]]] = [(room, below[room], [])]
-    while stack and least and looks < LOOKS:
-        left, size, chosen = stack.pop()
-        looks += 1
-        if left < least:
-            best, least = chosen, left
-        size = below[min(size, left)]
-        while size and chosen.count(size) >= counts[size]:
-            size = below[size - 1]
-        if not size:
-            continue
-        # Without this length: dominated if one more such piece, or any single shorter one, fills no better.
-        shorter = below[size - 1]
-        if shorter and left - min(left, shorter * (left // shorter + 1)) < least:
-            stack.append((left, shorter, chosen))
-        stack.append((left - size, size, [*chosen, size]))
+        left = min(counts[n], room // n)
+        if left:
+            shorter.append((n, left, reach))
+        step = 1
+        while left:
+            step = min(step, left)
+            reach |= reach << n * step & fits
+            left -= step
+            step *= 2
+    total, best = reach.bit_length() - 1, []
+    for n, most, reach in reversed(shorter):
+        times = next((k for k in range(min(most, total // n), 0, -1) if reach >> total - k * n & 1), 0)
+        best += [n] * times
+        total -= times * n
     return best
 
 

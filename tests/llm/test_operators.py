@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import sys
 import textwrap
@@ -164,6 +165,24 @@ def test_packing_is_tight_and_token_exact(spark):
     assert len(filled) <= -(-sum(x[3] for x in want) // 128) + 1
 
 
+def test_fillings_waste_as_little_as_possible():
+    """Also where the longest piece that fits leads astray, and many short ones hide the way back."""
+    counts = [0] * 1001
+    counts[600], counts[500] = 1, 2
+    for n in range(6, 397, 6):
+        counts[n] = 50
+    assert packing.best_filling(counts, 1000) == [500, 500]
+    dice = random.Random(3)
+    for _ in range(200):
+        pieces = [dice.randint(1, 30) for _ in range(dice.randint(0, 8))]
+        room = dice.randint(0, 60)
+        sums = {0}
+        for n in pieces:
+            sums |= {x + n for x in sums if x + n <= room}
+        got = packing.best_filling([pieces.count(n) for n in range(61)], room)
+        assert sum(got) == max(sums) and not Counter(got) - Counter(pieces)
+
+
 def test_licenses_in_other_spellings(spark):
     rows = [(1, licenses.MIT.replace("\n", " ").replace("MIT License Copyright (c) <year> <copyright holders>", "MIT LICENSE")),
             (2, "some text\n\nCopyright 2020 A. Person\nreleased under the mit licence"),
