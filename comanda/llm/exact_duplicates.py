@@ -52,6 +52,21 @@ def group_duplicates(docs: DataFrame, carry: dict[str, Column] | None = None) ->
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, without those of which another is the copy that stays."""
-    gone = group_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document, with all columns, for each text, white space aside.
+
+    Rows are told apart by id and text: another text with the id of a copy stays, and of repeated rows, or
+    copies that all lack an id, one with the most characters stays."""
+    digest = F.sha2(without_spaces(F.col("text")), 256)
+    groups = group_duplicates(docs, {"digest": digest})
+    gone = groups.where("not kept").select("doc_id", "digest").distinct()
+    again = materialize(groups.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+                        .select("doc_id", "digest"), "repeated-rows")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+
+    def among(other: DataFrame, how: str, rows: DataFrame = rows) -> DataFrame:
+        return rows.join(other, rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["digest"] == other["digest"]), how)
+
+    left = among(gone, "left_anti")
+    longest = among(again, "left_semi").groupBy("doc_id", "digest").agg(
+        F.max_by("row", F.struct(F.length("row.text"), F.xxhash64("row.text"))).alias("row"))
+    return among(again, "left_anti", left).select("row.*").union(longest.select("row.*"))

@@ -109,6 +109,11 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """The documents, all columns, whose text has a language; rows without an id stay."""
-    unknown = identify(docs, profiles).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    """The documents, all columns, whose own text has a language, whatever their id."""
+    prepare(docs.sparkSession)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([profiles.guess(x.as_py())[0] != UNKNOWN for x in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

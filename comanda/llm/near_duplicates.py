@@ -222,6 +222,13 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int =
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents, all columns, with only the lowest doc_id of each near-duplicate group."""
-    gone = group_near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents, all columns, with only the lowest doc_id of each near-duplicate group.
+
+    Rows without an id, or whose id others have too, are told apart by their text and rank after all others."""
+    shared = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                         .select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    own = F.shiftright(F.xxhash64("doc_id", "text"), 2).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text").join(shared, "doc_id", "left").select(
+        "row", "text", F.when(F.col("doc_id").isNull() | F.col("shared"), own).otherwise(F.col("doc_id").cast("long")).alias("doc_id"))
+    gone = group_near_duplicates(rows, width, percent).where("not kept").select("doc_id").distinct()
+    return rows.join(gone, "doc_id", "left_anti").select("row.*")

@@ -91,6 +91,23 @@ def test_exact_duplicates_match_brute_force(spark):
     same(exact_duplicates.group_duplicates(documents(spark)).select("doc_id", "keep_id", "group_size", "kept").collect(), want)
 
 
+def test_filters_decide_row_by_row(spark):
+    """Ids that several texts share, repeated rows and copies without an id."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d + " "), (None, a), (4, "12"), (4, b + " more")]
+
+    def left(docs):
+        return sorted(((r.doc_id, r.text) for r in docs.collect()), key=key)
+
+    exact = [(1, a), (2, b), (3, c), (4, "12"), (4, b + " more"), (None, d + " ")]
+    assert left(exact_duplicates.drop_duplicates(documents(spark, rows))) == sorted(exact, key=key)
+    near = [(1, a), (2, b), (3, c), (4, "12"), (None, d + " ")]
+    assert left(near_duplicates.drop_near_duplicates(documents(spark, exact))) == sorted(near, key=key)
+    profiles = language.Profiles({"en": [a + b]})
+    assert left(language.keep_identified(documents(spark, near + [(4, d)]), profiles)) == sorted(
+        [x for x in near if x[1] != "12"] + [(4, d)], key=key)
+
+
 def test_quality_measures_match_brute_force(spark):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(7, 47)], "doc_id long, quality int, toxic int")
     want = []
