@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import (exact_duplicates, language, licenses, mixing, near_duplicates, packing, quality,
-                         repeated_passages, sharding, toxicity)
+from comanda.llm import (exact_duplicates, filter_audit, language, licenses, mixing, near_duplicates, nearest_vectors,
+                         packing, periodic_runs, quality, repeated_passages, sharding, toxicity)
 
 #: Mixing weights of the sources in name order, and the mix's words as a share of all words.
 MIX_WEIGHTS, MIX_TOTAL = (3, 1, 2), 1.5
 SHARDS = 24
 TOXIC_AT = 0.3
+#: Every so many-th vector asks for its neighbours, by id, and how many it gets.
+ASKING, NEIGHBOURS = 100, 10
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +93,32 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of fixed length."""
     return packing.pack(documents(spark, folder), vocabulary())
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs in short: how many, the one that repeats its period most often, and
+    digests of all runs and of the text with every run cut to its first period."""
+    # Longer for its period first; whole numbers keep the comparison exact.
+    def more_often(x: Column, y: Column) -> Column:
+        left, right = x["length"] * y["period"], y["length"] * x["period"]
+        return (F.when(left != right, F.when(left > right, -1).otherwise(1))
+                .when(x["start"] != y["start"], F.when(x["start"] < y["start"], -1).otherwise(1))
+                .otherwise(F.when(x["period"] < y["period"], -1).when(x["period"] > y["period"], 1).otherwise(0)))
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                               r["period"].cast("string")), F.lit("\n")))
+    best = F.get(F.array_sort("runs", more_often), F.lit(0))
+    return periodic_runs.collapse_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, by language, and what good text that costs."""
+    return filter_audit.audit_filters(documents(spark, folder), labels(spark, folder))
+
+
+def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest neighbours, by inner product over all vectors, of every hundredth one."""
+    return nearest_vectors.top_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % ASKING == 0, NEIGHBOURS)
