@@ -102,7 +102,7 @@ def _whole_copies(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], total: float) -> DataFrame:
-    """Every document with the copies that the mix takes: doc_id, size, source_size, target, copies, taken.
+    """Every document with the copies that the mix takes: doc_id, size, source_size, target, taken, copies.
 
     ``docs`` needs doc_id, text and source. ``total`` is the mix's words as a share of all words. A null
     source is a source of its own, last in order. Null and blank texts have no words and one copy. The
@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], total: float) -> Data
     return (ranked.join(one, F.col("source").eqNullSafe(F.col("_from")) & (F.col("size") == F.col("_size")), "left")
             .join(named, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", F.coalesce(F.col("each") + (F.col("place") < F.col("more")).cast("long"), F.lit(1)))
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"))
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float], total: float) -> DataFrame:

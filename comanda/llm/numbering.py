@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts that a group is numbered in. The numbers depend on it, so it is the same for every cluster.
+CELLS = 256
+
 
 def numbered(rows: DataFrame, group: list[str], key: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0, without bringing a group into one task.
 
-    Rows of a group are dealt by hash of ``key`` over as many cells as there are shuffle partitions and
-    numbered in each cell; the counts of the cells before it are added. ``rows`` is read twice, so it
+    Rows of a group are dealt by hash of ``key`` over CELLS cells and numbered in each; the counts of the
+    cells before it are added. So the same rows get the same numbers, however they are partitioned. ``rows`` is read twice, so it
     should be a written table. Rows with equal keys are numbered in any order. Null group values match."""
-    cells = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_cell", F.pmod(F.xxhash64(*key), F.lit(cells)))
+    dealt = rows.withColumn("_cell", F.pmod(F.xxhash64(*key), F.lit(CELLS)))
     by = [f"_group{i}" for i in range(len(group))]
     counts = dealt.groupBy(*[F.col(g).alias(b) for g, b in zip(group, by)], F.col("_cell").alias("_at")).count()
     before = counts.select(*by, "_at", F.sum("count").over(
