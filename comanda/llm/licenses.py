@@ -79,7 +79,7 @@ EQUIVALENT = [
     (" under", r"\b(?:th[ei]s? (?:work|software|project|file|program|code) is )?(?:released|distributed|made available|available|licensed)"
      r" under(?: the)?(?: terms of the)?\b", "under"),
     ("https", r"\bhttps\b", "http"), ("redistributions", r"\b[12ab] redistributions\b", "redistributions"),
-    ("neither the name", r"(?:\b[3c] )?\bneither the names? of .{1,99}? nor the names of\b", "neither the name nor the names of"),
+    ("neither the name", r"(?:\b[3c] )?\bneither the names? of .+? nor the names of\b", "neither the name nor the names of"),
     # Titles before a text; a line that is only a title stays.
     ("license", r"^(?:the )?(?:(?:mit|isc|apache|mozilla public|gnu (?:lesser |affero )?general public)|"
      r"(?:(?:bsd|[23]|clause|new|or|revised|modified|simplified) ?)+) license(?: (?:mit|isc|bsd|expat|x11))?(?: [23])?"
