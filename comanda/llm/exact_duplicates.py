@@ -48,7 +48,8 @@ def group_duplicates(docs: DataFrame, carry: dict[str, Column] | None = None) ->
     found = whole.join(groups, "digest").select(*names)
     alone = sizes.join(suspects, on, "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "points", *carry)
-    return found.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))).drop("points")
+    return found.unionByName(alone).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry)
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:

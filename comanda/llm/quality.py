@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from comanda.llm import linear
 from comanda.llm.words import (NEW_LINE, SEPARATOR, Text, by_size, covered, mix, repeated, span_hashes,
                                window_starts)
+from comanda.session import prepare
 
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS = 20
@@ -21,7 +22,7 @@ KEEP_AT = 0.5
 #: Good and bad documents the classifier is fitted on, at most so many of each, chosen by hash of the id.
 MAX_LABELLED = 2000
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-          "n_repeat_words long, base_failed boolean, score double, kept boolean")
+          "n_repeat_words long, base_failed boolean, kept boolean, score double")
 
 
 def duplicate_lines(text: Text) -> np.ndarray:
@@ -78,6 +79,7 @@ def rate(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     ``docs`` needs doc_id and text, ``labels`` doc_id and quality (1 good, 0 bad); other columns are
     ignored. A null or empty text has no words and fails the rules. Without labels of both kinds the
     classifier keeps every document. Repeated rows are each rated alike; a null id stays null."""
+    prepare(docs.sparkSession)
     fitted = linear.fit(linear.labelled(docs, labels, "quality", max_labelled), features)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +91,7 @@ def rate(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
             chance = fitted.score(features(text))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *map(pa.array, found.values()), pa.array(failed),
-                 pa.array(chance), pa.array(~failed & (chance >= keep_at))],
-                ["doc_id", *found, "base_failed", "score", "kept"])
+                 pa.array(~failed & (chance >= keep_at)), pa.array(chance)],
+                ["doc_id", *found, "base_failed", "kept", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(score, SCHEMA)
