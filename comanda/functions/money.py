@@ -31,13 +31,18 @@ def exact_sum_parts(c: str | Column, name: str) -> list[Column]:
     ]
 
 
+def exact_sum_of_parts(name: str) -> list[Column]:
+    """Aggregates over groups of :func:`exact_sum_parts`, to be combined in the same way."""
+    return [F.sum(f"{name}__dec").alias(f"{name}__dec"), F.sum(f"{name}__dbl").alias(f"{name}__dbl"),
+            F.max(f"{name}__odd").alias(f"{name}__odd")]
+
+
 def exact_sum(name: str) -> Column:
     """The sum gathered by :func:`exact_sum_parts`, as a double."""
     dec, dbl, odd = (F.col(f"{name}__{p}") for p in ("dec", "dbl", "odd"))
     return F.when(odd == 1, dbl).otherwise(dec.cast("double"))
 
 
-
 def round_cents(c: str | Column) -> Column:
     """Round to two places, halves away from zero.
 
@@ -46,11 +51,3 @@ def round_cents(c: str | Column) -> Column:
     c = _col(c).cast("double")
     rounded = F.signum(c) * F.floor(F.abs(c) * 100 + 0.5).cast("double") / 100
     return F.when(F.abs(c) < 1e15, rounded).otherwise(c)
-
-
-
-# The same rounding for SQL engines (DuckDB and Spark SQL alike), around an expression.
-ROUND_CENTS_SQL = "(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
-
-# An exact money sum for SQL engines, returned as a double.
-EXACT_SUM_SQL = "CAST(SUM(CAST({x} AS DECIMAL(38,9))) AS DOUBLE)"

@@ -19,10 +19,6 @@ EVENT_FIELDS = ["pedido_id", "estado", "fecha_evento", "monto"]
 # Columns of the delivery table, in order.
 DELIVERY_COLUMNS = ["pedido_id", "estado", "fecha_evento", "monto", "created_at"]
 
-DELIVERY_SCHEMA = (
-    "pedido_id bigint, estado string, fecha_evento timestamp, monto double, created_at timestamp"
-)
-
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 # ISO 8601 date and time text; an offset is allowed only where the sender stamps one.

@@ -19,6 +19,7 @@ from comanda.functions.cells import (
     number_cell,
     present,
 )
+from comanda.operators.quantiles import median, value_counts
 
 SALES_COLUMNS = ["fecha", "tienda", "producto", "cantidad", "total"]
 STOCK_COLUMNS = ["fecha", "tienda", "producto", "stock"]
@@ -119,6 +120,16 @@ def require_fields(df: DataFrame, fields: list[str] = SALES_COLUMNS) -> DataFram
     return df.where(cond)
 
 
+def unusual_prices(sales: DataFrame, factor: float = 5) -> DataFrame:
+    """Sales whose unit price is over ``factor`` times their product's median price, or below that part of it.
+
+    Rows without a positive quantity have no price and take no part."""
+    priced = sales.where("cantidad > 0").withColumn("price", F.col("total") / F.col("cantidad"))
+    usual = value_counts(priced, ["producto"], "price").groupBy("producto").agg(median("price").alias("usual_price"))
+    odd = (F.col("price") > factor * F.col("usual_price")) | (F.col("price") < F.col("usual_price") / factor)
+    return priced.join(usual, "producto").where(odd).select(*sales.columns, "price", "usual_price")
+
+
 def numeric_ranges_ok(quantity: str = "cantidad", amount: str = "total") -> Column:
     """A positive whole quantity and a finite, non-negative amount."""
     return F.coalesce((int_cell(quantity) > 0) & (number_cell(amount) >= 0), F.lit(False))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.money import exact_sum, exact_sum_parts, round_cents
+from comanda.operators.quantiles import reaching, value_counts
 
 SALES_DAILY_COLUMNS = ["fecha", "tienda", "venta_total", "cantidad_vendida", "transacciones",
                        "ticket_promedio"]
@@ -97,6 +98,24 @@ def delivery_summary(delivery: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy(F.desc("fecha"), F.asc("estado")) if sort else out
 
 
+def delivery_times(delivery: DataFrame) -> DataFrame:
+    """Per day of delivery: orders, and the mean and 90th percentile of minutes from the first
+    PREPARANDO to the first ENTREGADO message by event time, statuses in any case.
+
+    Orders without both, or delivered before they started, are left out."""
+    def first(status: str) -> Column:
+        return F.min(F.when(F.lower("estado") == status, F.col("fecha_evento")))
+
+    orders = (delivery.where("pedido_id is not null").groupBy("pedido_id")
+              .agg(first("preparando").alias("start"), first("entregado").alias("end")).where("end >= start")
+              .select(F.to_date("end").alias("fecha"), (F.unix_micros("end") - F.unix_micros("start")).alias("micros")))
+    minute = F.lit(60e6)
+    return value_counts(orders, ["fecha"], "micros").groupBy("fecha").agg(
+        F.sum("n").alias("pedidos"),
+        (F.sum(F.col("micros").cast("decimal(20,0)") * F.col("n")).cast("double") / F.sum("n") / minute).alias("minutos_promedio"),
+        (reaching("micros", 90) / minute).alias("minutos_p90"))
+
+
 def latest_stock(rows: DataFrame, group: list[str], newest: list[str], keep: list[str]
                  ) -> DataFrame:
     """Per group, the row that is greatest in ``newest`` (a null group value is one group)."""

@@ -43,11 +43,19 @@ TABLES: dict[str, tuple[str, list[str]]] = {
 }
 
 
-# Operational tables kept beside the warehouse: files that a load aborted or a merge refused, the
-# delivery quarantine, per-batch stream counts and the streamed delivery summary.
+# Operational tables kept beside the warehouse: files that a load aborted or a merge refused, what became of
+# each file's lines, columns that exports lacked, sales lines to review, current order states, the delivery
+# quarantine, per-batch stream counts and the streamed delivery summary.
 OPS_TABLES: dict[str, tuple[str, list[str]]] = {
     "file_rejects": ("feed string, source_file string, received_at timestamp, reason string, "
                      "rows bigint", []),
+    "file_loads": ("feed string, source_file string, received_at timestamp, lines bigint, "
+                   "repeated bigint, incomplete bigint, negative bigint, kept bigint, outcome string", []),
+    "missing_columns": ("file string, missing string", []),
+    "unusual_sales": ("source_file string, received_at timestamp, fecha date, tienda string, producto string, "
+                      "cantidad bigint, total double, price double, usual_price double", []),
+    "order_status": ("pedido_id bigint, estado string, fecha_evento timestamp, monto double, "
+                     "created_at timestamp, publish_time timestamp, message_id bigint, id_block bigint", ["id_block"]),
     "delivery_rejects": ("message_id bigint, publish_time timestamp, payload string, "
                          "reason string", []),
     "delivery_audit": ("batch_id bigint, read bigint, bad_json bigint, no_key bigint, "
@@ -130,21 +138,28 @@ class Warehouse:
         """Append rows (append mode)."""
         self._physical(table, df).write.insertInto(self.name(table), overwrite=False)
 
+    def _staged(self, table: str, df: DataFrame, staging: str) -> str:
+        """The folder of the first finished attempt to write ``df`` under ``staging``.
+
+        Each attempt has a folder of its own. Only if none has finished, the rows are written."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path
+        finished = list(path(staging).getFileSystem(conf).globStatus(path(f"{staging}/*/_SUCCESS")) or [])
+        if finished:
+            return finished[0].getPath().getParent().toString()
+        attempt = f"{staging}/{uuid.uuid4().hex[:12]}"
+        self._physical(table, df).write.parquet(attempt)
+        return attempt
+
     def append_once(self, table: str, df: DataFrame, staging: str) -> None:
         """Append rows so that repeating the call with the same staging folder adds none twice.
 
-        Each attempt writes the rows to a folder of its own inside it, and the files of the first
-        finished one are then moved into the table one by one. A repeat after a failure finds
-        that attempt and moves what is left."""
+        The files of the first finished attempt are moved into the table one by one. A repeat after a
+        failure finds that attempt and moves what is left."""
+        attempt = self._staged(table, df, staging)
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path
         files = path(staging).getFileSystem(conf)
-        finished = list(files.globStatus(path(f"{staging}/*/_SUCCESS")) or [])
-        if finished:
-            attempt = finished[0].getPath().getParent().toString()
-        else:
-            attempt = f"{staging}/{uuid.uuid4().hex[:12]}"
-            self._physical(table, df).write.parquet(attempt)
         target = self.location(table)
         for part in files.globStatus(path(f"{attempt}/part-*")):
             name = part.getPath().getName()
@@ -152,6 +167,11 @@ class Warehouse:
                 raise OSError(f"cannot move {name} from {attempt} to {target}")
         self.spark.catalog.refreshTable(self.name(table))
 
+    def overwrite_partitions_once(self, table: str, df: DataFrame, staging: str) -> None:
+        """:meth:`overwrite_partitions` with rows that may come from the table itself: they are staged
+        first, and a repeat of the call writes the same rows again, even if the table is half written."""
+        self.overwrite_partitions(table, self.spark.read.parquet(self._staged(table, df, staging)))
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace every row, keeping the table definition (replace mode). ``df`` must not read
         the same table; see :meth:`merge` for that."""

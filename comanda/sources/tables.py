@@ -4,12 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_TABLES = [
-    "pos_sales_raw", "stock_counts_raw", "delivery_payloads", "sales_ledger", "stock_ledger",
-    "store_registry", "product_registry", "calendar_days",
-]
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<folder>/<name>.parquet``; Catalyst prunes its columns and
     pushes filters into the scan."""

@@ -3,7 +3,7 @@
 import pytest
 
 from comanda.operators import dimensional, events, files, quality, reports
-from comanda.plans import jobs
+from comanda.plans import analysis, analysis_sql, jobs
 from tests.compare import duck, same_bag
 
 CASES = {
@@ -54,3 +54,27 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     got = getattr(jobs, name)(spark, folder).collect()
     want = duck(folder).execute(CASES[name]).fetchall()
     assert same_bag(got, want) == []
+
+
+WATCHING = [
+    "file_load_audit",
+    "sales_by_hour_of_arrival",
+    "unusual_sales",
+    "sales_merge_changes",
+    "retract_sales_files",
+    "month_close_changes",
+    "missing_sales_days",
+    "stock_cover",
+    "stock_movements",
+    "delivery_times",
+    "warehouse_quality_report",
+]
+
+
+@pytest.mark.parametrize("name", WATCHING)
+def test_watching_jobs_equal_duckdb(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    got = getattr(analysis, name)(spark, folder)
+    want = duck(folder).sql(getattr(analysis_sql, f"{name.upper()}_SQL"))
+    assert got.columns == want.columns
+    assert same_bag(got.collect(), want.fetchall()) == []

@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from comanda.plans.loads import load_exports
+from comanda.plans.warehouse import Warehouse
 from comanda.sources.csv_files import SALES_CSV_TYPES, read_header_csv
 from comanda.sources.json_events import read_json_array_events
 
@@ -61,3 +63,27 @@ def test_json_arrays_type_fields_by_json_type(spark):
         (None, None, None, None),
         (8, None, None, 3.0),
     ], key=str)
+
+
+def test_csv_cells_keep_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up drop: names with line breaks, one of them looking like a header, and a blank line.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('fecha,tienda,producto,cantidad,total\n2026-01-01,"Nor\nte","a\r\n""b"", c",1,2\n\n'
+                 '"2026-01\n-01",fecha,total,3,4\n')
+    got = sorted(map(tuple, read_header_csv(spark, folder, SALES_CSV_TYPES).collect()))
+    assert got == [("2026-01\n-01", "fecha", "total", 3, 4.0), ("2026-01-01", "Nor\nte", 'a\r\n"b", c', 1, 2.0)]
+
+
+def test_exports_that_lack_columns_load_and_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up exports: capitals and another order; a new column; two columns gone.
+    for name, text in {"a.csv": "TOTAL,CANTIDAD,PRODUCTO,TIENDA,FECHA\n5,1,x,A,2025-01-01\n",
+                       "b.csv": "descuento,fecha,tienda,producto,cantidad,total\n5,2025-01-01,B,x,2,6\n",
+                       "c.csv": "fecha,tienda,producto\n2025-01-01,C,x\n"}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    wh = Warehouse.fresh(spark, "exports-test")
+    got = sorted(map(tuple, load_exports(wh, folder).collect()))
+    assert got == [("2025-01-01", "A", "x", 1, 5.0), ("2025-01-01", "B", "x", 2, 6.0), ("2025-01-01", "C", "x", None, None)]
+    assert [(r.file[-5:], r.missing) for r in wh.table("missing_columns").collect()] == [("c.csv", "cantidad, total")]
