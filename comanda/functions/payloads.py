@@ -26,14 +26,21 @@ _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-
 _OFFSET = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
 
 
+def parse_listed(payload: str | Column) -> Column:
+    """The payload parsed as the elements of an array, else null: a parser may stop after a first
+    object and so overlook what follows it."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    return F.when(p.rlike(_OBJECT_START), F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))))
+
+
+def only_object(listed: Column) -> Column:
+    """The one object of :func:`parse_listed` as a variant, or null if there is none or more."""
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_object(payload: str | Column) -> Column:
     """The payload as a variant when it is a JSON object without repeated keys, else null."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    # Parsed as the one element of an array: a parser may stop after a first object and so
-    # overlook what follows it.
-    v = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
-    alone = p.rlike(_OBJECT_START) & F.try_variant_get(v, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+    return only_object(parse_listed(payload))
 
 
 def object_keys(payload: str | Column) -> Column:

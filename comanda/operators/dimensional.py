@@ -135,23 +135,39 @@ def lookup_ids(df: DataFrame, dim: DataFrame, name: str, dim_name: str, id_col:
     return df.join(ids, name, "left")
 
 
-def fact_sales(sales_final: DataFrame, dim_store_df: DataFrame, dim_product_df: DataFrame
-               ) -> DataFrame:
-    """The sales fact: one row per final row (per id when a name has several), ids dense."""
-    rows = lookup_ids(sales_final, dim_store_df, "tienda", "store_name", "store_id")
-    rows = lookup_ids(rows, dim_product_df, "producto", "product_name", "product_id")
-    numbered = dense_ids(rows, ["fecha", "tienda", "producto"], "sale_id")
+def _with_ids(rows: DataFrame, dim_store_df: DataFrame, dim_product_df: DataFrame) -> DataFrame:
+    rows = lookup_ids(rows, dim_store_df, "tienda", "store_name", "store_id")
+    return lookup_ids(rows, dim_product_df, "producto", "product_name", "product_id")
+
+
+def _as_sales_facts(numbered: DataFrame) -> DataFrame:
     return numbered.select(
         "sale_id", "store_id", "product_id", F.col("fecha").alias("date_id"),
         F.col("total").alias("total_amount"), F.col("cantidad").alias("quantity"),
     )
 
 
+def fact_sales(sales_final: DataFrame, dim_store_df: DataFrame, dim_product_df: DataFrame
+               ) -> DataFrame:
+    """The sales fact: one row per final row (per id when a name has several), ids dense."""
+    rows = _with_ids(sales_final, dim_store_df, dim_product_df)
+    return _as_sales_facts(dense_ids(rows, ["fecha", "tienda", "producto"], "sale_id"))
+
+
+def latest_facts(sales_final: DataFrame, dim_store_df: DataFrame, dim_product_df: DataFrame, k: int
+                 ) -> DataFrame:
+    """The last k rows of :func:`fact_sales`, numbered down from the row count: only these k are sorted."""
+    rows = _with_ids(sales_final, dim_store_df, dim_product_df)
+    order = ["fecha", "tienda", "producto"]
+    last = rows.orderBy(*[F.desc(c) for c in order]).limit(k)
+    back = F.row_number().over(Window.orderBy(*[F.desc(c) for c in order])) - 1
+    return _as_sales_facts(last.withColumn("sale_id", F.lit(rows.count()).cast("bigint") - back))
+
+
 def fact_inventory(inventory_final: DataFrame, dim_store_df: DataFrame,
                    dim_product_df: DataFrame) -> DataFrame:
     """The inventory fact: stores the dimension lacks (depots) keep a null store id."""
-    rows = lookup_ids(inventory_final, dim_store_df, "tienda", "store_name", "store_id")
-    rows = lookup_ids(rows, dim_product_df, "producto", "product_name", "product_id")
+    rows = _with_ids(inventory_final, dim_store_df, dim_product_df)
     numbered = dense_ids(rows, ["fecha", "tienda", "producto"], "inventory_id")
     return numbered.select(
         "inventory_id", "store_id", "product_id", F.col("fecha").alias("date_id"), "stock"

@@ -20,9 +20,10 @@ from comanda.functions.payloads import (
     DELIVERY_COLUMNS,
     EVENT_FIELDS,
     has_key,
-    object_keys,
     is_json_null,
-    parse_object,
+    object_keys,
+    only_object,
+    parse_listed,
     typed_fields,
     untypeable,
 )
@@ -38,31 +39,36 @@ OUTCOMES = ["bad_json", "no_key", "bad_key", "duplicate", "invalid", "stored"]
 
 def parse_payloads(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``__v`` (the parsed object, null for bad JSON), ``is_object`` and the five typed
-    delivery columns."""
-    v = parse_object(payload)
-    parsed = messages.withColumn("__v", v)
-    return parsed.select(
-        "*", F.col("__v").isNotNull().alias("is_object"), *typed_fields(F.col("__v"))
-    )
+    delivery columns.
+
+    Each payload is parsed once: later filters on the new columns cannot move below the row
+    generator that yields them, where they would parse it again."""
+    parsed = messages.withColumn("__listed", parse_listed(payload)).withColumn("__v", only_object(F.col("__listed")))
+    typed = F.struct(_v().alias("__v"), _v().isNotNull().alias("is_object"), *typed_fields(_v()))
+    return parsed.select(*messages.columns, F.inline(F.array(typed)))
 
 
 def _v() -> Column:
     return F.col("__v")
 
 
-def event_intake(parsed: DataFrame) -> DataFrame:
+def _lacking() -> Column:
+    """The required keys that a payload lacks, in order; null unless it is one JSON object."""
+    return F.array_except(F.array(*[F.lit(f) for f in EVENT_FIELDS]), object_keys("payload"))
+
+
+def event_intake(messages: DataFrame) -> DataFrame:
     """Status per message as the intake service answers: 500 for a payload that is not a JSON
     object, 400 naming the first absent required key, else 200 (values are not checked)."""
-    keys = object_keys("payload")
-    missing = F.lit(None).cast("string")
-    for field in reversed(EVENT_FIELDS):
-        missing = F.when(~F.array_contains(keys, field), F.lit(field)).otherwise(missing)
-    status = F.when(keys.isNull(), 500).when(missing.isNotNull(), 400).otherwise(200)
-    return parsed.select(
-        "message_id",
-        status.cast("int").alias("status"),
-        F.when(keys.isNotNull(), missing).alias("missing_field"),
-    )
+    missing = F.get("__lacking", F.lit(0))
+    status = F.when(F.col("__lacking").isNull(), 500).when(missing.isNotNull(), 400).otherwise(200)
+    return messages.withColumn("__lacking", _lacking()).select(
+        "message_id", status.cast("int").alias("status"), missing.alias("missing_field"))
+
+
+def accepted(messages: DataFrame) -> DataFrame:
+    """The messages that the intake service answers with 200."""
+    return messages.where(F.size(_lacking()) == 0)
 
 
 def iso_utc_text(ts: Column) -> Column:
@@ -79,14 +85,11 @@ def iso_utc_text(ts: Column) -> Column:
 def publish_events(parsed: DataFrame, now: Column) -> DataFrame:
     """Accepted payloads as topic messages: the object with ``created_at`` set to ``now``
     (replacing any value sent) and every other key, extras and nulls included, unchanged."""
-    accepted = event_intake(parsed).where("status = 200").select("message_id")
     entries = F.try_variant_get(_v(), "$", "map<string,variant>")
     kept = F.map_filter(entries, lambda k, _: k != F.lit("created_at"))
     stamp = F.parse_json(F.to_json(F.array(iso_utc_text(now))))
     stamped = F.map_concat(kept, F.create_map(F.lit("created_at"), F.variant_get(stamp, "$[0]", "variant")))
-    return parsed.join(accepted, "message_id", "left_semi").select(
-        "message_id", F.to_json(stamped).alias("value")
-    )
+    return accepted(parsed).select("message_id", F.to_json(stamped).alias("value"))
 
 
 def key_events(parsed: DataFrame) -> DataFrame:

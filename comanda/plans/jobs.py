@@ -19,7 +19,7 @@ from comanda.operators.files import clean_files, refused_files
 from comanda.plans import loads
 from comanda.plans.refresh import refresh_warehouse as run_refresh
 from comanda.plans.warehouse import Warehouse
-from comanda.session import materialize, prepare
+from comanda.session import prepare
 from comanda.sources.tables import read_table, scan_table as scan_named
 from comanda.streaming.jobs import run_delivery_stream
 
@@ -252,8 +252,7 @@ def fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def latest_fact_sales(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k sales facts with the highest row ids."""
     store, product = _dims(spark, folder)
-    facts = dims.fact_sales(_t(spark, folder, "sales_ledger"), store, product)
-    return facts.orderBy(F.desc("sale_id")).limit(k)
+    return dims.latest_facts(_t(spark, folder, "sales_ledger"), store, product, k)
 
 
 # ----------------------------------------------------------------------------- reports
@@ -341,15 +340,13 @@ def inventory_by_stock(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------------------- delivery events
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages parsed once and written to the shared folder: filters over the parsed columns
-    would otherwise be pushed below the parse and re-parse the JSON for each reference."""
-    return materialize(ev.parse_payloads(_t(spark, folder, "delivery_payloads")),
-                       "parsed-messages")
+    """Delivery messages with their typed fields."""
+    return ev.parse_payloads(_t(spark, folder, "delivery_payloads"))
 
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery message with its object flag and typed fields."""
-    return ev.parse_payloads(_t(spark, folder, "delivery_payloads")).select(
+    return _parsed(spark, folder).select(
         "message_id", "publish_time", "is_object", "pedido_id", "estado", "fecha_evento",
         "monto", "created_at")
 
@@ -365,7 +362,6 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return ev.first_per_key(keyed).select("pedido_id", "message_id", "publish_time")
 
 
-
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Validation verdict per JSON-object delivery message."""
     return ev.validate_events(_parsed(spark, folder))
@@ -389,7 +385,7 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Intake status per delivery message: 200, 400 with the missing field, or 500."""
-    return ev.event_intake(_parsed(spark, folder))
+    return ev.event_intake(_t(spark, folder, "delivery_payloads"))
 
 
 def publish_events(spark: SparkSession, folder: str, now: str = PUBLISH_NOW) -> DataFrame:
@@ -438,8 +434,6 @@ def conform_events(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_ingest_time(spark: SparkSession, folder: str, now: str = PUBLISH_NOW) -> DataFrame:
     """Accepted messages as typed events, their ingest time set to ``now``, replacing any
     value the sender gave."""
-    parsed = _parsed(spark, folder)
-    accepted = ev.event_intake(parsed).where("status = 200").select("message_id")
-    return parsed.join(accepted, "message_id", "left_semi").select(
+    return ev.accepted(_parsed(spark, folder)).select(
         "message_id", "pedido_id", "estado", "fecha_evento", "monto",
         F.to_timestamp(F.lit(now)).alias("created_at"))
