@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.operators import changes, events, reports, stock
 from comanda.operators import dimensional as dims
+from comanda.operators import forecast as forecasts
 from comanda.operators import quality as q
 from comanda.operators import warehouse_checks as checks
 from comanda.operators.files import clean_files, file_verdicts, last_file_wins, load_audit, sales_by_arrival, typed_lines
@@ -17,7 +18,7 @@ from comanda.plans import loads
 from comanda.plans.refresh import extend_dimensions, rebuild_facts
 from comanda.plans.report_views import create_report_views
 from comanda.plans.warehouse import Warehouse
-from comanda.session import prepare
+from comanda.session import materialize, prepare
 from comanda.sources.tables import read_table
 
 #: Days after a month's end at which its books close.
@@ -96,6 +97,26 @@ def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_movements(_t(spark, folder, "stock_ledger"), _t(spark, folder, "sales_ledger"))
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for the latest four weeks, learned from the time before, beside what was sold.
+
+    Also learns from all rows, saves that model in the warehouse and writes its forecast for the four weeks to come."""
+    sales = _t(spark, folder, "sales_ledger")
+    first, last = sales.agg(F.min("fecha"), F.max("fecha")).first()
+    units = materialize(forecasts.period_units(sales, F.lit(last).cast("date")), "period-units")
+    oldest = (last - first).days // forecasts.PERIOD if last else 0
+    wh = Warehouse.fresh(prepare(spark), "forecast")
+    future = forecasts.learn(units, 0, oldest)
+    if future:
+        future.write().save(f"{wh.root}/demand_model")
+    coming = forecasts.forecast(units, 0, oldest, future)
+    wh.append("demand_forecast", coming.select("*", F.date_add(F.lit(last).cast("date"), 1).alias("first_day")))
+    tested = forecasts.forecast(units, 1, oldest, forecasts.learn(units, 1, oldest))
+    sold = units.where("period = 0").select(*forecasts.PAIR, F.col("units").cast("bigint").alias("sold"))
+    return tested.join(sold, forecasts.PAIR, "left").select(
+        *forecasts.PAIR, "forecast", F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"))
+
+
 def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered orders a day, with the mean and 90th percentile of minutes from preparation to delivery."""
     return reports.delivery_times(events.plain_stored(events.parse_payloads(_t(spark, folder, "delivery_payloads"))))

@@ -44,7 +44,7 @@ TABLES: dict[str, tuple[str, list[str]]] = {
 
 
 # Operational tables kept beside the warehouse: files that a load aborted or a merge refused, what became of
-# each file's lines, columns that exports lacked, sales lines to review, current order states, the delivery
+# each file's lines, columns that exports lacked, sales lines to review, demand forecasts, current order states, the delivery
 # quarantine, per-batch stream counts and the streamed delivery summary.
 OPS_TABLES: dict[str, tuple[str, list[str]]] = {
     "file_rejects": ("feed string, source_file string, received_at timestamp, reason string, "
@@ -54,6 +54,7 @@ OPS_TABLES: dict[str, tuple[str, list[str]]] = {
     "missing_columns": ("file string, missing string", []),
     "unusual_sales": ("source_file string, received_at timestamp, fecha date, tienda string, producto string, "
                       "cantidad bigint, total double, price double, usual_price double", []),
+    "demand_forecast": ("tienda string, producto string, forecast double, first_day date", []),
     "order_status": ("pedido_id bigint, estado string, fecha_evento timestamp, monto double, "
                      "created_at timestamp, publish_time timestamp, message_id bigint, id_block bigint", ["id_block"]),
     "delivery_rejects": ("message_id bigint, publish_time timestamp, payload string, "
