@@ -144,3 +144,13 @@ DELIVERY_STATUS_LATEST_SQL = PLAIN_STORED_SQL.replace(
     "SELECT pedido_id, estado, fecha_evento, monto, created_at FROM s WHERE", """SELECT pedido_id, estado, fecha_evento, monto, created_at
 FROM s WHERE pedido_id IS NOT NULL AND estado IS NOT NULL AND""") + """
 QUALIFY row_number() OVER (PARTITION BY pedido_id ORDER BY fecha_evento DESC NULLS LAST, publish_time DESC, message_id DESC) = 1"""
+
+OVERDUE_ORDERS_SQL = PLAIN_STORED_SQL.replace(
+    "SELECT pedido_id, estado, fecha_evento, monto, created_at FROM s WHERE", """, good AS (SELECT pedido_id, estado, publish_time, message_id
+FROM s WHERE pedido_id IS NOT NULL AND estado IS NOT NULL AND""") + """),
+starts AS (SELECT pedido_id, min(publish_time) AS started_at, min(publish_time) + INTERVAL 60 MINUTE AS due_at FROM good
+  WHERE lower(estado) = 'preparando' GROUP BY pedido_id)
+SELECT pedido_id, started_at, due_at, max_by(estado, (publish_time, message_id)) AS estado
+FROM starts JOIN good USING (pedido_id)
+WHERE publish_time <= due_at AND due_at <= (SELECT max(publish_time) FROM delivery_payloads)
+GROUP BY ALL HAVING count(*) FILTER (WHERE lower(estado) IN ('entregado', 'cancelado')) = 0"""

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comanda.operators.upsert import upsert
 from comanda.session import materialize, prepare, shared_dir
@@ -57,6 +58,10 @@ OPS_TABLES: dict[str, tuple[str, list[str]]] = {
     "demand_forecast": ("tienda string, producto string, forecast double, first_day date", []),
     "order_status": ("pedido_id bigint, estado string, fecha_evento timestamp, monto double, "
                      "created_at timestamp, publish_time timestamp, message_id bigint, id_block bigint", ["id_block"]),
+    "order_progress": ("pedido_id bigint, started_at timestamp, ended_at timestamp, "
+                       "last struct<publish_time:timestamp,message_id:bigint,estado:string>, id_block bigint", ["id_block"]),
+    "watched_until": ("batch_id bigint, until timestamp", []),
+    "overdue_orders": ("pedido_id bigint, started_at timestamp, due_at timestamp, estado string", []),
     "delivery_rejects": ("message_id bigint, publish_time timestamp, payload string, "
                          "reason string", []),
     "delivery_audit": ("batch_id bigint, read bigint, bad_json bigint, no_key bigint, "
@@ -67,7 +72,7 @@ OPS_TABLES: dict[str, tuple[str, list[str]]] = {
 
 
 def columns_of(ddl: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in ddl.split(",")]
+    return StructType.fromDDL(ddl).names
 
 
 class Warehouse:

@@ -1,4 +1,4 @@
-"""The table of current order states, fed by a stream of messages."""
+"""Tables about orders, fed by a stream of messages: current states and overdue alerts."""
 
 import datetime as dt
 import json
@@ -7,7 +7,7 @@ import uuid
 from comanda.plans.warehouse import Warehouse
 from comanda.session import shared_dir
 from comanda.streaming.delivery import PAYLOAD_SCHEMA
-from comanda.streaming.orders import run_order_status_stream
+from comanda.streaming.orders import run_order_status_stream, run_overdue_order_stream
 
 
 def message(n, order, status, time, amount=5.0, **more):
@@ -44,3 +44,23 @@ def test_repeated_overwrite_survives_a_half_written_table(spark):
     wh.truncate("order_status")  # as if the job had stopped between deleting and writing
     wh.overwrite_partitions_once("order_status", wh.table("order_status"), staging)
     assert wh.table("order_status").count() == 4
+
+
+def test_each_overdue_order_is_reported_once(spark):
+    folder = f"{shared_dir(spark)}/overdue-{uuid.uuid4().hex[:12]}"
+    wh = Warehouse.fresh(spark, "overdue-test")
+    any_time = "2025-01-01T10:00:00"
+    first = [message(0, 1, "PREPARANDO", any_time), message(1, 2, "Preparando", any_time), message(2, 3, "ENTREGADO", any_time),
+             message(3, 3, "PREPARANDO", any_time), message(4, 4, "PREPARANDO", any_time), message(5, 5, "EN_CAMINO", any_time),
+             message(30, 1, "EN_CAMINO", any_time), message(40, 4, "CANCELADO", any_time, amount=-1)]
+    # 2 arrives on the last minute, 1 one minute late; 4 was cancelled by an invalid message only.
+    second = [message(61, 1, "ENTREGADO", any_time), message(61, 2, "entregado", any_time), message(62, 1, "PREPARANDO", any_time),
+              message(64, 6, "PREPARANDO", any_time)]
+    third = [first[0], message(70, 5, "PREPARANDO", any_time), message(123, 4, "ENTREGADO", any_time)]
+    found = []
+    for wave in (first, second, third):
+        spark.createDataFrame(wave, PAYLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        run_overdue_order_stream(wh, f"{folder}/landing", f"{folder}/work")
+        found.append(sorted((r.pedido_id, r.estado, (r.due_at - r.started_at).seconds) for r in wh.table("overdue_orders").collect()))
+    # The alerts of 1 and 4 stay though both are delivered later; 5 and 6 are not due yet.
+    assert found == [[], [(1, "EN_CAMINO", 3600), (4, "PREPARANDO", 3600)], [(1, "EN_CAMINO", 3600), (4, "PREPARANDO", 3600)]]
