@@ -3,11 +3,13 @@
 Super-k-mer partitioning: consecutive windows of a text that share their lowest-hashed short word run
 (the minimiser) travel together as one packed string to that minimiser's bucket, so every occurrence of
 a window meets there. Each block of documents sends a string once, however many of its documents hold
-it, and gets back which document has each window first."""
+it, and gets back which document has each window first. Windows whose minimiser is common in the corpus
+travel alone and are dealt by their whole word sequence, so that no phrase fills a bucket."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,28 +18,33 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.words import Text, Words, covered, mix, span_hashes, window_starts
+from comanda.llm.words import Text, Words, among, by_size, covered, mix, span_hashes, window_starts
 from comanda.session import prepare
 
 WINDOW = 13
-#: Words in a minimiser: long enough that common phrases do not gather a bucket of their own.
+#: Words in a minimiser.
 MINIMISER = 3
+#: A minimiser is common from this part of an average bucket's strings on.
+COMMON = 4
 LAST = np.iinfo(np.int64).max
+NONE = np.zeros(0, np.uint64)
 PARCEL = "bucket int, block int, parcel binary"
 SCHEMA = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
 
 
 @dataclass
 class Runs:
-    """Runs of consecutive windows with one minimiser: run r is n[r] windows from word start[r]."""
+    """Runs of consecutive windows with one minimiser: run r is n[r] windows from word start[r].
+
+    A window whose minimiser is among the ``common`` ones is a run of its own, dealt by its key."""
 
     start: np.ndarray
     n: np.ndarray
-    minimiser: np.ndarray
+    deal: np.ndarray
     key: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, hashes: np.ndarray, window: int) -> Runs:
+    def of(cls, words: Words, hashes: np.ndarray, window: int, common: np.ndarray) -> Runs:
         starts = window_starts(words.first, window)
         if not len(starts):
             return cls(starts, starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
@@ -46,15 +53,17 @@ class Runs:
         lowest = short[starts]
         for k in range(1, window - MINIMISER + 1):
             lowest = np.minimum(lowest, short[starts + k])
+        alone = among(lowest, common)
         new = np.ones(len(starts), bool)
-        new[1:] = (lowest[1:] != lowest[:-1]) | (starts[1:] != starts[:-1] + 1)
+        new[1:] = (lowest[1:] != lowest[:-1]) | (starts[1:] != starts[:-1] + 1) | alone[1:]
         # a minimiser that recurs at once would let a run grow without bound
         at = np.flatnonzero(new)
         place = np.arange(len(starts)) - np.repeat(at, np.diff([*at, len(starts)]))
         at = np.flatnonzero(place % (window - MINIMISER + 1) == 0)
         n = np.diff([*at, len(starts)])
         start = starts[at]
-        return cls(start, n, lowest[at], span_hashes(hashes, start, start + n + window - 1))
+        key = span_hashes(hashes, start, start + n + window - 1)
+        return cls(start, n, np.where(alone[at], key, lowest[at]), key)
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -84,12 +93,41 @@ def _ids(table: pa.Table) -> np.ndarray:
     return table.column("doc_id").fill_null(LAST).to_numpy()
 
 
-def _send(window: int, buckets: int):
+def _tally(window: int, buckets: int):
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches):
+            words = Text.of(batch.column("text")).words()
+            runs = Runs.of(words, words.hashes(), window, NONE)
+            _, once = np.unique(runs.key, return_index=True)
+            found, n = np.unique(runs.deal[once], return_counts=True)
+            often = n * 2 * COMMON * buckets >= len(once)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *found[often].view(np.int64).tolist()], pa.int64()), pa.array([len(once), *n[often].tolist()], pa.int64())],
+                ["minimiser", "n"])
+
+    return tally
+
+
+def common_minimisers(docs: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """The minimisers of over 1 / (COMMON * buckets) of all different strings, counted over all texts.
+
+    Each slice of texts leaves out the minimisers below half that share of its own strings. What is left
+    out of one minimiser's count is then under half of what makes it common, so half is asked of the sums:
+    none is missed, and at most 2 * COMMON * buckets are returned."""
+    most = 2 * COMMON * buckets
+    counts = (docs.select("text").mapInArrow(_tally(window, buckets), "minimiser long, n long")
+              .groupBy("minimiser").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(most + 1).collect())
+    total = sum(r.n for r in counts if r.minimiser is None)
+    common = [r.minimiser for r in counts if r.minimiser is not None and r.n * most >= total]
+    return np.sort(np.array(common, np.int64).view(np.uint64))
+
+
+def _send(window: int, buckets: int, common: np.ndarray):
     def send(table: pa.Table) -> pa.Table:
         words = Text.of(table.column("text")).words().joined()
-        runs = Runs.of(words, words.hashes(), window)
+        runs = Runs.of(words, words.hashes(), window, common)
         doc = _ids(table)[np.searchsorted(words.first, runs.start, side="right") - 1]
-        bucket = (runs.minimiser % np.uint64(buckets)).astype(np.int32)
+        bucket = (runs.deal % np.uint64(buckets)).astype(np.int32)
         order = np.lexsort((doc, runs.key, bucket))
         key, doc, bucket = runs.key[order], doc[order], bucket[order]
         fresh = np.ones(len(key), bool)
@@ -151,7 +189,7 @@ def _count(window: int):
     return count
 
 
-def _remove(window: int):
+def _remove(window: int, common: np.ndarray):
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = Text.of(table.column("text")).words()
         ids, counts = _ids(table), words.counts()
@@ -160,7 +198,7 @@ def _remove(window: int):
             told, n, first = (np.concatenate(x) for x in zip(*(unpack(p.as_py()) for p in answers.column("parcel"))))
             begin = np.cumsum(n) - n
             order = np.argsort(told)
-            runs = Runs.of(words, words.hashes(), window)
+            runs = Runs.of(words, words.hashes(), window, common)
             at = order[np.minimum(np.searchsorted(told, runs.key, sorter=order), len(told) - 1)]
             hit = told[at] == runs.key
             at, start, size = at[hit], runs.start[hit], runs.n[hit]
@@ -191,6 +229,17 @@ def _only(words: Words) -> Words:
     return Words(Text(data, np.concatenate([[0], end])[words.first]), words.start, words.end, words.first)
 
 
+def send_strings(docs: DataFrame, window: int, blocks: int, common: np.ndarray) -> DataFrame:
+    """Each block's different strings, packed for the bucket where equal windows meet: bucket, block, parcel."""
+    return docs.groupBy("block").applyInArrow(_send(window, blocks, common), PARCEL)
+
+
+def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+    """doc_id, text and the block that each document is dealt to."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, blocks: int | None = None) -> DataFrame:
     """Every document without the words of windows whose word sequence an earlier document has.
 
@@ -201,8 +250,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, blocks: int | None = N
     shuffle partitions by default, so that one of each fits in a task's memory."""
     spark = prepare(docs.sparkSession)
     blocks = blocks or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
-    sent = docs.groupBy("block").applyInArrow(_send(window, blocks), PARCEL)
-    answers = sent.groupBy("bucket").applyInArrow(_count(window), "block int, parcel binary")
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(window), SCHEMA)
+    docs = in_blocks(docs, blocks)
+    common = common_minimisers(docs, window, blocks)
+    answers = send_strings(docs, window, blocks, common).groupBy("bucket").applyInArrow(_count(window), "block int, parcel binary")
+    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(window, common), SCHEMA)

@@ -156,10 +156,14 @@ def window_starts(first: np.ndarray, width: int) -> np.ndarray:
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs more than once."""
     ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
+    return among(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+
+
+def among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each key is one of the ``ordered`` values."""
+    if not len(ordered):
         return np.zeros(len(keys), bool)
-    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
 
 
 def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
