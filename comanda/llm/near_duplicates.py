@@ -3,7 +3,8 @@
 One-permutation hashing with optimal densification gives each distinct set a signature; sets that share
 a band of it meet in a bucket. A bucket first proposes a star, its lowest document against each other
 one, and every proposal is confirmed on the full sets. Stars that the confirmed links leave in more
-than one piece are then compared across the pieces, so that no link is lost."""
+than one piece are then compared across the pieces, so that no link is lost. Only documents that share
+one of their rarest shingles can be alike, so a star of unlike documents costs no comparisons."""
 
 from __future__ import annotations
 
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm.components import connected_components
@@ -23,8 +24,8 @@ PERCENT = 80
 #: Signature bins, and bins in a band. Sets at similarity 0.8 share one of the 42 bands but for 3 in a million.
 BINS, BAND = 256, 6
 BANDS = BINS // BAND
-#: Documents whose sets travel as one row when pieces are compared, and piles on a side of one task's share.
-PILE, SHARE = 64, 8
+#: Documents, or else shingles, that travel as one row when pieces are compared, and piles on a side of one task's share.
+PILE, PILE_SHINGLES, SHARE = 64, 1 << 17, 8
 EMPTY = np.uint64(0)
 _TRY = np.argsort(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -91,6 +92,16 @@ def _sign(width: int):
     return sign
 
 
+def _shingle_rows(width: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches):
+            bounds, found = shingle_sets(Text.of(batch.column("text")), width)
+            row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), _longs(found)], ["id", "shingle"])
+
+    return rows
+
+
 def _sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
@@ -116,10 +127,13 @@ def _confirm(percent: int):
     return confirm
 
 
-def _shingles_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     # A merge join at every size: the ids grow with the corpus, so they are never broadcast.
-    ids = ids.toDF("doc_id").distinct().hint("merge")
-    return materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"), "sets")
+    return docs.join(ids.toDF("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+
+
+def _shingles_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    return materialize(_only(docs, ids).mapInArrow(_sets(width), "id long, shingles binary"), "sets")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -161,33 +175,64 @@ def _incidence(flat: np.ndarray, n: np.ndarray, some: np.ndarray) -> np.ndarray:
 
 
 def _piles(rows: DataFrame, sets: DataFrame, own: str, other: str, name: str) -> DataFrame:
-    """The sets of (centre, id) rows in ``own`` piles, each a row, once for each share of the ``other`` side."""
-    return (rows.join(sets, "id").groupBy("centre", other, F.pmod(F.xxhash64("id"), own).alias("pile"))
+    """The sets of (family, id) rows in ``own`` piles, each a row, once for each share of the ``other`` side."""
+    return (rows.join(sets, "id").groupBy("family", other, F.pmod(F.xxhash64("id"), own).alias("pile"))
             .agg(F.collect_list(F.struct("id", "shingles")).alias(name))
-            .select("centre", name, F.floor(F.col("pile") / SHARE).alias(own),
+            .select("family", name, F.floor(F.col("pile") / SHARE).alias(own),
                     F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(other) - 1) / SHARE))).alias(other)))
 
 
+def _split(members: DataFrame, group: str) -> DataFrame:
+    """Groups of (``group``, id, piece, n) rows in more than one piece, but for settled pairs, with their
+    largest piece and the piles that hold the documents outside it and all documents."""
+    def piles(rows: str, shingles: str) -> Column:
+        return F.ceil(F.greatest(F.expr(rows) / PILE, F.expr(shingles) / PILE_SHINGLES))
+
+    return (members.groupBy(group, "piece").agg(F.count("*").alias("rows"), F.sum("n").alias("n"))
+            .groupBy(group).agg(F.max(F.struct("rows", "piece", "n")).alias("main"), F.sum("rows").alias("rows"), F.sum("n").alias("n"))
+            .where("rows > main.rows").select(
+                group, "rows", F.col("main.piece").alias("main"), piles("rows - main.rows", "n - main.n").alias("ask"),
+                piles("rows", "n").alias("member")))
+
+
+def families(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The (centre, id, ...) rows that may have a link within their star, with the ``family`` they may have it in.
+
+    Two sets that have ``percent`` in common, both sorted from the star's rarest to its most common
+    shingle, share one in what is left of each without that percentage, and one more. Documents that share
+    such a shingle are of one family; a document that shares none is left out."""
+    members = members.withColumn("node", F.xxhash64("centre", "id"))
+    shingles = materialize(_only(docs, members.select("id")).mapInArrow(_shingle_rows(width), "id long, shingle long"), "shingles")
+    spread = members.select("centre", "node", "id").join(shingles, "id")
+    often = spread.groupBy("centre", "shingle").agg(F.count("*").alias("often"))
+    need = F.ceil(F.size("all") * F.lit(percent) / 100).cast("int")
+    rare = materialize(
+        spread.join(often, ["centre", "shingle"]).groupBy("centre", "node")
+        .agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("all"))
+        .select("centre", "node", F.explode(F.slice("all", F.lit(1), F.size("all") - need + 1)).alias("rare"))
+        .where("rare.often > 1").select("centre", "node", "rare.shingle"), "rare-shingles")
+    first = rare.groupBy("centre", "shingle").agg(F.min("node").alias("first"))
+    links = rare.join(first, ["centre", "shingle"]).where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return members.join(connected_components(links).toDF("node", "family"), "node").drop("node")
+
+
 def _within_stars(star: DataFrame, pieces: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links inside stars whose documents the links to the centre left in more than one piece.
 
-    Documents outside a star's largest piece are compared with all of the star, pile against pile, so
-    that a large star costs few rows; its comparisons are dealt over tasks in squares of SHARE by SHARE
-    piles. A star of two is settled already."""
-    ends = star.select(F.col("a").alias("centre"), F.col("b").alias("id"))
+    In each family of such a star, documents outside the largest piece are compared with all others, pile
+    against pile, so that a large family costs few rows; its comparisons are dealt over tasks in squares
+    of SHARE by SHARE piles. A star of two is settled already."""
+    ends = star.select(F.col("a").alias("centre"), F.col("b").alias("id"), "n")
     members = materialize(
-        ends.union(ends.select("centre", "centre").distinct()).join(pieces, "id", "left")
-        .select("centre", "id", F.coalesce("component", "id").alias("piece")), "stars")
-    split = (members.groupBy("centre", "piece").agg(F.count("*").alias("n"))
-             .groupBy("centre").agg(F.max(F.struct("n", "piece")).alias("main"), F.sum("n").alias("all"))
-             .where("all > 2 and all > main.n").select(
-                 "centre", F.col("main.piece").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / PILE).alias("ask"),
-                 F.ceil(F.col("all") / PILE).alias("member")))
-    members = materialize(members.join(split, "centre"), "split-stars")
+        ends.union(star.select("a", "a", "a_n").distinct()).join(pieces, "id", "left")
+        .select("centre", "id", "n", F.coalesce("component", "id").alias("piece")), "stars")
+    members = materialize(members.join(_split(members, "centre").where("rows > 2").select("centre"), "centre"), "split-stars")
+    members = materialize(families(members, docs, width, percent).select("family", "id", "n", "piece"), "families")
+    members = materialize(members.join(_split(members, "family"), "family"), "split-families")
     sets = _shingles_of(docs, members.select("id"), width)
     asks = _piles(members.where("piece <> main"), sets, "ask", "member", "asks")
     return materialize(
-        asks.join(_piles(members, sets, "member", "ask", "members"), ["centre", "ask", "member"])
+        asks.join(_piles(members, sets, "member", "ask", "members"), ["family", "ask", "member"])
         .select("asks", "members").mapInArrow(_compare(percent), "a long, b long").where("a <> b"), "links")
 
 
@@ -209,7 +254,7 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int =
     centres = materialize(bands.groupBy("band").agg(F.min(F.struct("id", "n")).alias("centre"), F.count("*").alias("size"))
                           .where("size > 1").select("band", "centre.*"), "centres")
     star = materialize(bands.alias("y").join(centres.alias("x"), "band").where("x.id < y.id").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"),
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("a_n"), "y.n",
         (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")).alias("alike")).distinct(), "star")
     links = confirmed(star.where("alike").select("a", "b"), docs, width, percent)
     pieces = connected_components(links)
