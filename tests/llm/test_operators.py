@@ -200,6 +200,25 @@ def test_fillings_waste_as_little_as_possible():
         assert sum(got) == max(sums) and not Counter(got) - Counter(pieces)
 
 
+def test_bin_completion_finds_the_fewest_sequences():
+    """Against trying every place for every piece."""
+    def fewest(pieces, rooms=()):
+        if not pieces:
+            return len(rooms)
+        n, *rest = pieces
+        fits = {r: (*rooms[:i], r - n, *rooms[i + 1:]) for i, r in enumerate(rooms) if r >= n}
+        return min(fewest(rest, after) for after in [*fits.values(), (*rooms, size - n)])
+
+    dice = random.Random(8)
+    cases = [(dice.randint(8, 30), dice.randint(0, 8)) for _ in range(150)]
+    cases = [(size, [dice.randint(1, size // dice.randint(1, 2)) for _ in range(n)]) for size, n in cases]
+    for size, pieces in [(20, [10, 7, 7, 6, 5, 5]), *cases]:
+        got = packing.complete([pieces.count(n) for n in range(size + 1)], size)
+        assert Counter(n for times, filling in got for n in filling * times) == Counter(pieces)
+        assert all(sum(filling) <= size for _, filling in got)
+        assert sum(times for times, _ in got) == fewest(sorted(pieces, reverse=True))
+
+
 def test_licenses_in_other_spellings(spark):
     rows = [(1, licenses.MIT.replace("\n", " ").replace("MIT License Copyright (c) <year> <copyright holders>", "MIT LICENSE")),
             (2, "some text\n\nCopyright 2020 A. Person\nreleased under the mit licence"),
