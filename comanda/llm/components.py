@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.session import materialize
 
 
+def _merged(links: DataFrame, turn: int) -> DataFrame:
+    """(id, into): each end of a link merges into the first of itself and its neighbours, in this turn's random order."""
+    def place(id_: str) -> Column:
+        return F.xxhash64(F.lit(turn), id_)
+
+    both = links.select("a", "b").union(links.select("b", "a"))
+    return (both.groupBy("a").agg(F.min_by("b", place("b")).alias("b"))
+            .select(F.col("a").alias("id"), F.when(place("b") < place("a"), F.col("b")).otherwise(F.col("a")).alias("into")))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); a component is named by its lowest id.
 
-    Every round gives each id the lowest label among itself and its neighbours, then the label that
-    this label has; long chains so shrink to a few rounds. Each round is written, so a lost executor
-    costs one round. A null end links nothing."""
-    links = links.where("a is not null and b is not null and a <> b").select("a", "b")
-    both = materialize(links.union(links.select("b", "a")).distinct(), "links")
-    labels = materialize(both.groupBy("a").agg(F.min("b").alias("low"))
-                         .select(F.col("a").alias("id"), F.least("a", "low").alias("component")), "labels")
+    Every round merges ids with a neighbour and keeps only the links between what is left, so that the
+    graph shrinks by a constant factor a round, whatever its shape. Each round is written, so a lost
+    executor costs one round. A null end links nothing."""
+    def between(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    links = materialize(links.where("a is not null and b is not null and a <> b").select(*between("a", "b")).distinct(), "links")
+    merges = [materialize(_merged(links, 0), "merges")]
     while True:
-        near = (both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a")
-                .agg(F.min("component").alias("near")).withColumnRenamed("a", "id"))
-        lower = labels.join(near, "id").select(
-            "id", F.col("component").alias("old"), F.least("component", "near").alias("low"))
-        known = labels.select(F.col("id").alias("low"), F.col("component").alias("jump"))
-        stepped = materialize(lower.join(known, "low").select("id", "old", F.least("low", "jump").alias("component")),
-                              "labels")
-        labels = stepped.select("id", "component")
-        if stepped.where("old <> component").isEmpty():
-            return labels
+        into = merges[-1]
+        links = materialize(
+            links.join(into.toDF("a", "to_a"), "a").join(into.toDF("b", "to_b"), "b").where("to_a <> to_b")
+            .select(*between("to_a", "to_b")).distinct(), "links")
+        if links.isEmpty():
+            break
+        merges.append(materialize(_merged(links, len(merges)), "merges"))
+    labels = reduce(lambda known, more: known.join(more.toDF("into", "next"), "into", "left")
+                    .select("id", F.coalesce("next", "into").alias("into")), merges)
+    lowest = labels.groupBy("into").agg(F.min("id").alias("component"))
+    return materialize(labels.join(lowest, "into").select("id", "component"), "labels")

@@ -12,6 +12,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from rows import documents
 
 from comanda.llm import near_duplicates, repeated_passages
+from comanda.llm.components import connected_components
 from comanda.llm.words import Text, span_hashes
 
 
@@ -74,3 +75,15 @@ def test_common_phrase_fills_no_bucket(spark):
 def test_passages_around_a_common_phrase_are_removed(spark):
     got = repeated_passages.remove_repeats(documents(spark, with_phrase(600)), blocks=8).where("n_removed > 0").collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(i, 20) for i in range(15, 600, 30)]
+
+
+def test_components_of_any_shape_take_their_lowest_id(spark):
+    """A long path, a star, a ring in random order, two separate pairs, repeats, loops and missing ends."""
+    ring = [(i * 37) % 101 + 1000 for i in range(101)]
+    links = [*((i, i + 1) for i in range(1, 200)), *((500, i) for i in range(501, 600)), *zip(ring, ring[1:] + ring[:1]),
+             (801, 800), (803, 802), (803, 802), (900, 900), (None, 3), (7, None)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = {**dict.fromkeys(range(1, 201), 1), **dict.fromkeys(range(500, 600), 500), **dict.fromkeys(ring, 1000),
+            800: 800, 801: 800, 802: 802, 803: 802}
+    assert sorted(map(tuple, got)) == sorted(want.items())
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
