@@ -37,17 +37,30 @@ def merge_changes(target: DataFrame, winners: DataFrame, keys: list[str], values
         *keys, "change", *["old_" + v for v in values], *values, *others)
 
 
-def retracted_rows(base: DataFrame, winners: DataFrame, remaining: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Rows of the merged table that change when only the ``remaining`` winners are merged into
-    ``base``: ``restored`` to a remaining file's values or to their own, or ``removed``."""
-    bad, kept, own = "bad_", "kept_", "own_"
-    touched = (_prefixed(winners, keys, values, bad).join(_prefixed(remaining, keys, values, kept), keys, "left")
-               .where(F.col(kept).isNull() | ~_equal(bad, kept, values)))
-    joined = touched.join(_prefixed(base, keys, values, own), keys, "left")
-    now = [F.when(F.col(kept), F.col(kept + v)).otherwise(F.col(own + v)).alias(v) for v in values]
-    gone = F.col(kept).isNull() & F.col(own).isNull()
-    return (joined.select(*keys, F.when(gone, "removed").otherwise("restored").alias("change"), *[bad + v for v in values], *now)
-            .where((F.col("change") == "removed") | ~_equal(bad, "", values)))
+def merged_with_and_without(base: DataFrame, accepted: DataFrame, taken_back: Column, keys: list[str],
+                            values: list[str]) -> DataFrame:
+    """Every row of the table that merging all ``accepted`` rows into ``base`` gives: its values then, as ``bad_``
+    columns, those it has without the files ``taken_back``, and whether it is ``gone`` without them.
+
+    One aggregation finds the last file for each key both ways, so the rows are shuffled once."""
+    latest = F.struct("received_at", "source_file", *values)
+    won = accepted.repartition(*keys[:2]).groupBy(*keys).agg(
+        F.max(latest).alias("every"), F.max(F.when(~F.coalesce(taken_back, F.lit(False)), latest)).alias("remaining"))
+    rows = base.select(*keys, *values, F.lit(True).alias("own")).join(won, keys, "full")
+
+    def merged(winner: str, v: str) -> Column:
+        return F.when(F.col(winner).isNotNull(), F.col(f"{winner}.{v}")).otherwise(F.col(v))
+
+    return rows.select(*keys, *[merged("every", v).alias("bad_" + v) for v in values],
+                       *[merged("remaining", v).alias(v) for v in values],
+                       (F.col("own").isNull() & F.col("remaining").isNull()).alias("gone"))
+
+
+def retracted_rows(both: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The rows of :func:`merged_with_and_without` that differ: ``restored`` to a remaining file's values or to
+    their own, or ``removed``."""
+    return (both.where(F.col("gone") | ~_equal("bad_", "", values))
+            .select(*keys, F.when(F.col("gone"), "removed").otherwise("restored").alias("change"), *["bad_" + v for v in values], *values))
 
 
 def month_close_changes(base: DataFrame, accepted: DataFrame, days: int) -> DataFrame:
