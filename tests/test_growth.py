@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from comanda.operators.files import clean_files, file_verdicts, refused_files, typed_lines
 from comanda.plans.warehouse import Warehouse
 from comanda.session import prepare
-from comanda.sources.csv_files import csv_cells
+from comanda.sources.csv_files import csv_cells, numbered_records
 from comanda.streaming.jobs import landed_file_columns, run_sales_file_stream
 
 HEADER = "fecha,tienda,producto,cantidad,total\n"
@@ -42,6 +42,15 @@ def test_records_hold_no_cells_beyond_their_last(spark, landing):
     assert {r[0] for r in csv_cells(spark, landing).select(F.size("cells")).collect()} == {5}
 
 
+def test_a_task_reads_many_small_files(spark):
+    folder = tempfile.mkdtemp(prefix="small-drops-")
+    for i in range(100):
+        with open(f"{folder}/{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"{HEADER}2025-01-01,A,x,{i},1\n")
+    records = numbered_records(csv_cells(prepare(spark), folder))
+    assert records.count() == 200 and len(records.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_repeated_keys_are_found_without_another_shuffle(spark):
     raw = spark.createDataFrame([], "source_file string, received_at timestamp, fecha string, tienda string, producto string, "
                                     "cantidad string, total string")
