@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -38,6 +39,18 @@ def test_a_tasks_share_of_rows_is_bounded(spark):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
 
 
+@pytest.mark.parametrize("clean", [lambda typed, verdicts: clean_files(typed, "sales", verdicts)])
+def test_a_load_deals_whole_stores_of_a_file_into_many_parts(spark, clean):
+    prepare(spark)
+    raw = spark.createDataFrame([("a.csv", dt.datetime(2025, 1, 2), "2025-01-01", "A", "x", "1", "10")],
+                                "source_file string, received_at timestamp, fecha string, tienda string, producto string, "
+                                "cantidad string, total string")
+    typed = typed_lines(raw, "sales")
+    rows = clean(typed, file_verdicts(typed))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(source_file#\d+, received_at#\d+, tienda#\d+, (\d+)\)", plan) == ["2000"]
+
+
 def test_records_hold_no_cells_beyond_their_last(spark, landing):
     assert {r[0] for r in csv_cells(spark, landing).select(F.size("cells")).collect()} == {5}
 
