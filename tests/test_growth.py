@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from comanda.operators.files import clean_files, file_verdicts, refused_files, typed_lines
+from comanda.operators.files import clean_files, file_verdicts, refused_files, strict_files, typed_lines
 from comanda.plans.warehouse import Warehouse
 from comanda.session import prepare
 from comanda.sources.csv_files import csv_cells, numbered_records
@@ -39,7 +39,7 @@ def test_a_tasks_share_of_rows_is_bounded(spark):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
 
 
-@pytest.mark.parametrize("clean", [lambda typed, verdicts: clean_files(typed, "sales", verdicts)])
+@pytest.mark.parametrize("clean", [lambda typed, verdicts: clean_files(typed, "sales", verdicts), strict_files])
 def test_a_load_deals_whole_stores_of_a_file_into_many_parts(spark, clean):
     prepare(spark)
     raw = spark.createDataFrame([("a.csv", dt.datetime(2025, 1, 2), "2025-01-01", "A", "x", "1", "10")],
