@@ -236,6 +236,12 @@ def _within_stars(star: DataFrame, pieces: DataFrame, docs: DataFrame, width: in
         .select("asks", "members").mapInArrow(_compare(percent), "a long, b long").where("a <> b"), "links")
 
 
+def _between_pieces(links: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The links with each end replaced by the piece it is in; an end in none is a piece of its own."""
+    return (links.join(pieces.toDF("a", "of_a"), "a", "left").join(pieces.toDF("b", "of_b"), "b", "left")
+            .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+
+
 def group_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Every document with its group: doc_id, n_shingles, component_id, kept.
 
@@ -259,8 +265,9 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int =
     links = confirmed(star.where("alike").select("a", "b"), docs, width, percent)
     pieces = connected_components(links)
     more = _within_stars(star, pieces, docs, width, percent)
-    pieces = connected_components(links.union(more))
-    groups = sets.select(*same, "id").join(pieces, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    joined = connected_components(_between_pieces(more, pieces))
+    groups = (sets.select(*same, "id").join(pieces, "id", "left").withColumn("piece", F.coalesce("component", "id"))
+              .join(joined.toDF("piece", "joined"), "piece", "left").select(*same, F.coalesce("joined", "piece").alias("component_id")))
     return signed.join(groups, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from rows import documents
 
-from comanda.llm import near_duplicates, repeated_passages
+from comanda.llm import components, near_duplicates, repeated_passages
 from comanda.llm.components import connected_components
 from comanda.llm.words import Text, span_hashes
+from comanda.session import materialize
 
 
 def from_template(n):
@@ -87,3 +88,11 @@ def test_components_of_any_shape_take_their_lowest_id(spark):
             800: 800, 801: 800, 802: 802, 803: 802}
     assert sorted(map(tuple, got)) == sorted(want.items())
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_stars_around_their_lowest_id_merge_in_one_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    got = connected_components(spark.createDataFrame([(i % 3, i) for i in range(3, 300)], "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(i, i % 3) for i in range(300)]
+    assert written.count("merges") == 1
