@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comanda.operators.files import clean_files, file_verdicts, refused_files, strict_files, typed_lines
+from comanda.plans import analysis, jobs, loads
 from comanda.plans.warehouse import Warehouse
 from comanda.session import prepare
 from comanda.sources.csv_files import csv_cells, numbered_records
@@ -51,6 +52,38 @@ def test_a_load_deals_whole_stores_of_a_file_into_many_parts(spark, clean):
     assert re.findall(r"hashpartitioning\(source_file#\d+, received_at#\d+, tienda#\d+, (\d+)\)", plan) == ["2000"]
 
 
+@pytest.fixture()
+def sales_folder(spark):
+    """One made-up landed line and an empty ledger."""
+    folder = tempfile.mkdtemp(prefix="sales-")
+    spark.sql("SELECT 'a.csv' AS source_file, 1L AS line_no, timestamp'2025-01-02' AS received_at, '2025-01-01' AS fecha, 'A' AS tienda, "
+              "'x' AS producto, '1' AS cantidad, '10' AS total").write.parquet(f"{folder}/pos_sales_raw.parquet")
+    spark.sql("SELECT date'2025-01-01' AS fecha, 'A' AS tienda, 'x' AS producto, 1L AS cantidad, 10D AS total LIMIT 0"
+              ).write.parquet(f"{folder}/sales_ledger.parquet")
+    return folder
+
+
+def scans_during(spark, monkeypatch, owner, name):
+    """The bytes a scanning task may read at each call of a function that writes rows, by the call's text argument."""
+    seen, write = {}, getattr(owner, name)
+
+    def noted(*args, **options):
+        seen[next(a for a in args if isinstance(a, str))] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return write(*args, **options)
+
+    monkeypatch.setattr(owner, name, noted)
+    return seen
+
+
+@pytest.mark.parametrize("job, owner, stage", [
+    (analysis.missing_sales_days, loads, "clean-rows"), (jobs.load_sales_staging, loads, "clean-rows"),
+    (jobs.load_sales_strict, loads, "staging-rows"), (jobs.refused_sales_files, jobs, "refused-files")])
+def test_landed_lines_are_dealt_in_short_scans(spark, monkeypatch, sales_folder, job, owner, stage):
+    seen = scans_during(spark, monkeypatch, owner, "materialize")
+    job(spark, sales_folder)
+    assert seen[stage] == "4m"
+
+
 def test_records_hold_no_cells_beyond_their_last(spark, landing):
     assert {r[0] for r in csv_cells(spark, landing).select(F.size("cells")).collect()} == {5}
 
