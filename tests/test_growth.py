@@ -84,6 +84,14 @@ def test_landed_lines_are_dealt_in_short_scans(spark, monkeypatch, sales_folder,
     assert seen[stage] == "4m"
 
 
+@pytest.mark.parametrize("job, owner, name, written", [
+    (jobs.upsert_sales, Warehouse, "replace", "sales_final"), (analysis.retract_sales_files, loads, "materialize", "retracted-rows")])
+def test_ledgers_are_merged_in_short_scans(spark, monkeypatch, sales_folder, job, owner, name, written):
+    seen = scans_during(spark, monkeypatch, owner, name)
+    job(spark, sales_folder)
+    assert seen[written] == "4m"
+
+
 def test_records_hold_no_cells_beyond_their_last(spark, landing):
     assert {r[0] for r in csv_cells(spark, landing).select(F.size("cells")).collect()} == {5}
 
