@@ -75,6 +75,13 @@ def scans_during(spark, monkeypatch, owner, name):
     return seen
 
 
+def test_prices_are_compared_in_short_scans(spark, monkeypatch, sales_folder):
+    seen = scans_during(spark, monkeypatch, Warehouse, "append")
+    analysis.unusual_sales(spark, sales_folder)
+    assert seen == {"unusual_sales": "4m"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
 @pytest.mark.parametrize("job, owner, stage", [
     (analysis.missing_sales_days, loads, "clean-rows"), (jobs.load_sales_staging, loads, "clean-rows"),
     (jobs.load_sales_strict, loads, "staging-rows"), (jobs.refused_sales_files, jobs, "refused-files")])
