@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comanda.llm.kept import let_go
 from comanda.session import materialize, prepare
 
 #: Most frequent letter runs that make a profile, and the longest run.
@@ -98,6 +99,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     prepare(docs.sparkSession)
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             found = [profiles.guess(x.as_py()) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -113,6 +115,7 @@ def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
     prepare(docs.sparkSession)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             yield batch.filter(pa.array([profiles.guess(x.as_py())[0] != UNKNOWN for x in batch.column("text")], pa.bool_()))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm.components import connected_components
+from comanda.llm.kept import let_go
 from comanda.llm.words import Text, by_size, mix, span_hashes, window_starts
 from comanda.session import materialize, prepare
 
@@ -26,6 +27,8 @@ BINS, BAND = 256, 6
 BANDS = BINS // BAND
 #: Documents, or else shingles, that travel as one row when pieces are compared, and piles on a side of one task's share.
 PILE, PILE_SHINGLES, SHARE = 64, 1 << 17, 8
+#: Bytes of text whose shingles are made at once; their hashes and sorts take many times as much.
+SLICE = 1 << 20
 EMPTY = np.uint64(0)
 _TRY = np.argsort(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -78,7 +81,7 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches):
+        for batch in by_size(batches, most=SLICE):
             bounds, found = shingle_sets(Text.of(batch.column("text")), width)
             sums = [np.concatenate([[EMPTY], np.cumsum(x, dtype=np.uint64)]) for x in (found, mix(found + np.uint64(9)))]
             flat = signatures(bounds, found)[:, :BANDS * BAND].ravel()
@@ -94,7 +97,7 @@ def _sign(width: int):
 
 def _shingle_rows(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches):
+        for batch in by_size(batches, most=SLICE):
             bounds, found = shingle_sets(Text.of(batch.column("text")), width)
             row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), _longs(found)], ["id", "shingle"])
@@ -104,7 +107,7 @@ def _shingle_rows(width: int):
 
 def _sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches):
+        for batch in by_size(batches, most=SLICE):
             bounds, found = shingle_sets(Text.of(batch.column("text")), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
@@ -115,6 +118,7 @@ def _sets(width: int):
 
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i, (x, y) in enumerate(zip(batch.column("of_a"), batch.column("of_b"))):
@@ -152,6 +156,7 @@ def _compare(percent: int):
         return ids.to_numpy(), np.concatenate(sets), n
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             for asks, members in zip(batch.column("asks"), batch.column("members")):
                 (a, x, n), (b, y, m) = unpack(asks), unpack(members)

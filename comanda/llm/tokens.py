@@ -8,6 +8,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from comanda.llm.kept import keep
+
 #: Words a worker remembers; beyond that it starts afresh.
 REMEMBERED = 1_500_000
 #: Latin text whose lower case and composed form do not depend on neighbouring characters.
@@ -60,13 +62,6 @@ class WordCache(dict):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
-_caches: dict[int, WordCache] = {}
-
-
 def cache_for(vocabulary: str) -> WordCache:
-    """This worker's cache for a vocabulary, kept from task to task."""
-    key = hash(vocabulary)
-    if key not in _caches:
-        _caches.clear()
-        _caches[key] = WordCache(vocabulary)
-    return _caches[key]
+    """This worker's cache for a vocabulary, kept from task to task until another step needs the memory."""
+    return keep(("words", hash(vocabulary)), lambda: WordCache(vocabulary))
